@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newsflow import config
 from newsflow.functions import dates
 from newsflow.operators import validate
+from newsflow.session import shared_dir
 
 # Arrival order of topic messages.
 ARRIVAL_ORDER = ("received_at", "topic_partition", "msg_offset")
@@ -102,11 +103,17 @@ def assign_ids(accepted: DataFrame, base_id: int, order: tuple[str, ...]) -> Dat
 
     The rows are range-partitioned on the order; each partition numbers its rows
     locally and adds the row count of all earlier partitions, so no single task
-    sees every row (no global window).
+    sees every row (no global window). The numbered rows are checkpointed before
+    the partition counts are taken: adaptive execution may coalesce a shuffle
+    differently each time a plan runs, so both must read one materialisation.
+    An id is the base plus the row's rank in ``order``, whatever the partition
+    boundaries, so a replay assigns the same ids.
     """
     ranged = accepted.repartitionByRange(*order).sortWithinPartitions(*order)
     with_pos = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id())
+    shared_dir(accepted.sparkSession)
+    with_pos = with_pos.checkpoint(eager=True)
     # Local position: the monotonically increasing id restarts at part << 33.
     with_pos = with_pos.withColumn("_local", F.col("_pos") - (F.col("_part").cast("long") * (1 << 33)))
     counts = with_pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
