@@ -8,7 +8,7 @@ scalars, a byte-order mark, repeated keys or trailing content).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -81,3 +81,14 @@ def record_fields(obj: Column, names: list[str], list_fields: tuple[str, ...] =
         else:
             cols.append(string_field(obj, name).alias(name))
     return cols
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept above these columns.
+
+    Catalyst pushes a filter below a projection by substituting each column
+    with its defining expression; for columns built from a parsed document that
+    copies the whole parse into the predicate once per reference. Passing the
+    row through a one-element generator stops that substitution at this point.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -450,7 +450,7 @@ def day_hour_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_of(spark: SparkSession, root: str) -> DataFrame:
     """Hour characters of every landing line's date string."""
-    lines = _lines(spark, root).withColumn("_obj", J.parse_object(F.col("line"))).where(
+    lines = J.computed_once(_lines(spark, root).withColumn("_obj", J.parse_object(F.col("line")))).where(
         F.col("_obj").isNotNull())
     wd = J.string_field(F.col("_obj"), "write_date")
     return lines.select("file_name", wd.alias("write_date"), dates.hour_of(wd).alias("hour"))

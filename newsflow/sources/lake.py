@@ -113,7 +113,7 @@ def archive_day(spark: SparkSession, root: str, day: str, run_ts: str, partition
     archive_lines = read_archive(spark, root, day)
     lines = archive_lines.unionByName(land.select("file_name", "line"))
     nonblank = lines.where(~landing.is_blank(F.col("line")))
-    parsed = nonblank.withColumn("_obj", landing.record_object(F.col("line"), F.col("file_name")))
+    parsed = J.computed_once(nonblank.withColumn("_obj", landing.record_object(F.col("line"), F.col("file_name"))))
     bad = parsed.where(F.col("_obj").isNull()).select("file_name", "line")
     good = landing.parse_records(lines, keep_unparsed=False, unwrap=True)
     version = run_ts
@@ -141,7 +141,7 @@ def migrate_jsonl(lines: DataFrame, root: str, run_ts: str) -> tuple[DataFrame,
     zone = F.when(F.col("file_name").startswith("/incoming/realtime/"), F.lit("realtime")).otherwise(
         F.lit("archive"))
     trimmed = incoming.withColumn("line", strip_unicode(F.col("line"))).where(F.col("line") != "")
-    with_obj = trimmed.withColumn("_obj", J.parse_object(F.col("line"))).withColumn("zone", zone)
+    with_obj = J.computed_once(trimmed.withColumn("_obj", J.parse_object(F.col("line"))).withColumn("zone", zone))
     rejected = with_obj.where(F.col("_obj").isNull()).select("file_name", "line")
     loaded = with_obj.where(F.col("_obj").isNotNull()).select(
         "zone", "file_name", *J.record_fields(F.col("_obj"), schemas.LANDING_FIELDS))

@@ -77,7 +77,7 @@ def parse_records(lines: DataFrame, keep_unparsed: bool = True, unwrap: bool = F
     """
     kept = lines.where(~is_blank(F.col("line")))
     obj = record_object(F.col("line"), F.col("file_name") if unwrap else None)
-    df = kept.withColumn("_obj", obj)
+    df = J.computed_once(kept.withColumn("_obj", obj))
     if not keep_unparsed:
         df = df.where(F.col("_obj").isNotNull())
     return df.select(*extra, *J.record_fields(F.col("_obj"), schemas.LANDING_FIELDS))
