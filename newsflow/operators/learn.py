@@ -2,15 +2,16 @@
 
 It replaces one hosted-model call per article with a Spark ML pipeline:
 letter-digit terms and character bigrams of title and content, hashed term
-frequencies, IDF weighting and multinomial logistic regression. Training and
-prediction are distributed; the fitted pipeline is saved for reuse.
+frequencies and multinomial naive Bayes. Training is one distributed
+aggregation pass (no iterations), prediction a map over the rows; the fitted
+pipeline is saved for reuse.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
@@ -29,17 +30,15 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", F.concat(words, bigrams))
 
 
-def train_category_model(train: DataFrame, num_features: int = 1 << 16, max_iter: int = 50,
-                         reg_param: float = 0.01) -> PipelineModel:
+def train_category_model(train: DataFrame, num_features: int = 1 << 16, smoothing: float = 0.1
+                         ) -> PipelineModel:
     """Fit the pipeline on rows with a known label in ``category``."""
     labelled = _features(train.where(F.col("category").isin(*config.CATEGORY_LABELS)))
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
     pipeline = Pipeline(stages=[
         indexer,
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg_param, family="multinomial"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ])
     model = pipeline.fit(labelled)
     labels = model.stages[0].labels

@@ -246,16 +246,21 @@ def route_late_articles(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ingest -------------------------------------------------------------------
 
 def _run_ingest(spark: SparkSession, root: str, full: bool = True) -> ingest.IngestSinks:
+    """Run the streaming ingest over the topic table until it is drained.
+
+    With ``full`` the accepted articles are enriched (keywords scored against a
+    document-frequency table frozen from the stored articles) and all sinks are
+    written; otherwise only acceptance state, rejects and counts.
+    """
     stored = _t(spark, root, "article_store")
     shared_dir(spark)
-    lexicon = _t(spark, root, "category_lexicon")
-    stops = _t(spark, root, "stop_terms")
-    corpus = enrich.truncated_text(stored.select("id", "content")).select("id", "text")
-    freqs = enrich.document_frequencies(corpus, stops)
-    freqs = (freqs[0].checkpoint(eager=True), freqs[1].checkpoint(eager=True))
-    sinks = ingest.IngestSinks(root=run_dir(spark, "ingest"), base_store=stored, lexicon=lexicon,
-                               stop_terms=stops, frequencies=freqs, now=DEFAULT_NOW)
-    sinks.extra["full"] = full
+    sinks = ingest.IngestSinks(root=run_dir(spark, "ingest"), base_store=stored, now=DEFAULT_NOW, enrich=full)
+    if full:
+        sinks.lexicon = _t(spark, root, "category_lexicon")
+        sinks.stop_terms = _t(spark, root, "stop_terms")
+        corpus = enrich.truncated_text(stored.select("id", "content")).select("id", "text")
+        freqs = enrich.document_frequencies(corpus, sinks.stop_terms)
+        sinks.frequencies = (freqs[0].checkpoint(eager=True), freqs[1].checkpoint(eager=True))
     ingest.run_ingest(stream_table(spark, root, "news_messages"), sinks)
     return sinks
 
@@ -269,17 +274,17 @@ def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """URLs accepted by the streaming ingest with the message that won."""
-    return ingest.accepted_urls(spark, _run_ingest(spark, root))
+    return ingest.accepted_urls(spark, _run_ingest(spark, root, full=False))
 
 
 def route_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Messages quarantined by the streaming ingest, with reasons."""
-    return ingest.all_rejects(spark, _run_ingest(spark, root))
+    return ingest.all_rejects(spark, _run_ingest(spark, root, full=False))
 
 
 def stream_hourly_article_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running counts of accepted articles per publication day and hour."""
-    return ingest.hourly_counts(spark, _run_ingest(spark, root))
+    return ingest.hourly_counts(spark, _run_ingest(spark, root, full=False))
 
 
 # --- article table ----------------------------------------------------------------------
@@ -385,17 +390,29 @@ def enrich_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learned_category_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on stored labels (ids not divisible by 10), predict the held-out tenth."""
+    """Train on stored labels (ids not divisible by 10), predict the held-out tenth.
+
+    The fitted pipeline is saved and the held-out accuracy written next to it.
+    When the held-out rows carry no known label, accuracy is measured instead on
+    a validation fold (a tenth of the training rows by id hash) with a model
+    fitted on the rest.
+    """
     a = _t(spark, root, "article_store")
     held = (F.col("id") % 10) == 0
-    model = learn.train_category_model(a.where(~held))
+    train = a.where(~held)
+    model = learn.train_category_model(train)
     out = run_dir(spark, "category_model")
     model.write().save(f"{out}/model")
     predictions = learn.predict_categories(model, a.where(held)).persist()
-    acc = learn.held_out_accuracy(predictions, a)
+    acc = learn.held_out_accuracy(predictions, a).withColumn("split", F.lit("held_out"))
+    if acc.first()["rows"] == 0:
+        fold = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
+        check = learn.train_category_model(train.where(~fold))
+        acc = learn.held_out_accuracy(learn.predict_categories(check, train.where(fold)), a).withColumn(
+            "split", F.lit("validation_fold"))
     acc.write.mode("errorifexists").json(f"{out}/accuracy")
     row = acc.first()
-    log.info("held-out accuracy %s over %s rows", row["accuracy"], row["rows"])
+    log.info("%s accuracy %s over %s rows", row["split"], row["accuracy"], row["rows"])
     return predictions
 
 

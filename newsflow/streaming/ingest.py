@@ -11,6 +11,9 @@ micro-batch runs one function (``foreachBatch``) that feeds every sink:
 5. landing records under their publication day, late or not;
 6. running article counts per publication day and hour.
 
+A deployment that only needs acceptance (first-copy state, rejects and
+counts) can switch enrichment off; sinks 2, 4 and 5 are then skipped.
+
 Every sink is written to a folder named by the batch id with overwrite, and
 every read of "what is already stored" leaves out the current batch id, so a
 restart that replays a batch rewrites the same rows: no sink gets a
@@ -21,7 +24,7 @@ is accepted once for all time.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +46,7 @@ class IngestSinks:
     frequencies: tuple[DataFrame, DataFrame] | None = None
     now: str | None = None  # fixed update stamp; the wall clock when None
     dim: int = config.EMBEDDING_DIM
-    extra: dict = field(default_factory=dict)
+    enrich: bool = True  # False: accept and count only (no enrichment, index or landing sinks)
 
     @property
     def articles(self) -> str:
@@ -128,29 +131,34 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: IngestSinks) -> None:
     base_id = ids.agg(F.max("id")).first()[0] or 0
 
     numbered = store.assign_ids(new.drop("id"), int(base_id), store.ARRIVAL_ORDER).persist()
-    enriched, failed = enrich.enrich_articles(
-        numbered.select("id", "content"), sinks.lexicon, sinks.stop_terms, dim=sinks.dim,
-        frequencies=sinks.frequencies)
     now = sinks.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S")
-    rows = (numbered.join(enriched, "id")
-            .select("url", "msg_id", "received_at", "title", "writer", "write_date", "content",
-                    "category", "keywords", "embedding", "id",
-                    F.lit(now).cast("timestamp_ntz").alias("updated_at")))
+    if sinks.enrich:
+        enriched, failed = enrich.enrich_articles(
+            numbered.select("id", "content"), sinks.lexicon, sinks.stop_terms, dim=sinks.dim,
+            frequencies=sinks.frequencies)
+        rows = numbered.join(enriched, "id")
+        _write_batch(numbered.join(failed, "id").select(
+            "msg_id", F.col("failed_step").alias("reason"), F.lit(None).cast("string").alias("value")),
+            f"{sinks.rejects}_enrichment", batch_id)
+    else:
+        rows = numbered.select("*", F.lit(None).cast("string").alias("category"),
+                               F.lit(None).cast("array<string>").alias("keywords"),
+                               F.lit(None).cast("array<float>").alias("embedding"))
+    rows = rows.select("url", "msg_id", "received_at", "title", "writer", "write_date", "content",
+                       "category", "keywords", "embedding", "id",
+                       F.lit(now).cast("timestamp_ntz").alias("updated_at"))
     _write_batch(rows, sinks.articles, batch_id)
-    _write_batch(numbered.join(failed, "id").select(
-        "msg_id", F.col("failed_step").alias("reason"), F.lit(None).cast("string").alias("value")),
-        f"{sinks.rejects}_enrichment", batch_id)
 
     committed = stored_articles(spark, sinks).where(F.col("batch") == batch_id)
-    _write_batch(search.rebuilt_index(committed).select(
-        "doc_key", *search.SUPPLIED), sinks.index_changes, batch_id)
-
-    day = dates.day_key(F.col("write_date"))
-    landing_rows = committed.select(
-        "title", dates.landing_form(F.col("write_date")).alias("write_date"), "category", "content",
-        "keywords", "url", day.alias("day"), F.lit(batch_id).cast("long").alias("batch"))
-    (landing_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false").partitionBy("day", "batch").json(sinks.landing))
+    if sinks.enrich:
+        _write_batch(search.rebuilt_index(committed).select(
+            "doc_key", *search.SUPPLIED), sinks.index_changes, batch_id)
+        day = dates.day_key(F.col("write_date"))
+        landing_rows = committed.select(
+            "title", dates.landing_form(F.col("write_date")).alias("write_date"), "category", "content",
+            "keywords", "url", day.alias("day"), F.lit(batch_id).cast("long").alias("batch"))
+        (landing_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("ignoreNullFields", "false").partitionBy("day", "batch").json(sinks.landing))
 
     counts = committed.groupBy(F.to_date("write_date").alias("day"),
                                F.hour("write_date").alias("hour")).agg(F.count(F.lit(1)).alias("articles"))
