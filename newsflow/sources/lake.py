@@ -170,19 +170,19 @@ def import_lines(lines: DataFrame, root: str, batch: str = "import") -> None:
     ``/realtime/news_D.json`` lines go to ``realtime/day=D/batch=<batch>``,
     ``/news_archive/news_D.json`` lines become archive version ``0`` of day D
     (with an empty manifest), and ``/incoming/...`` files keep their relative
-    names under ``incoming`` (one folder per file). Use on a new root.
+    names under ``incoming`` (one folder per file). Files are only added.
     """
     root = root.rstrip("/")
     day = F.regexp_extract("file_name", landing.DAY_FILE, 2)
     zone = F.regexp_extract("file_name", landing.DAY_FILE, 1)
     rt = lines.where(zone == "realtime").select(day.alias("day"), F.lit(batch).alias("batch"),
                                                 F.col("line").alias("value"))
-    rt.write.mode("errorifexists").partitionBy("day", "batch").text(f"{root}/realtime")
+    rt.write.mode("append").partitionBy("day", "batch").text(f"{root}/realtime")
     ar = lines.where(zone == "news_archive").select(day.alias("day"), F.lit("0").alias("version"),
                                                     F.col("line").alias("value"))
-    ar.write.mode("errorifexists").partitionBy("day", "version").text(f"{root}/news_archive")
+    ar.write.mode("append").partitionBy("day", "version").text(f"{root}/news_archive")
     (ar.select("day", "version", F.lit("").alias("value")).distinct()
-     .write.mode("errorifexists").partitionBy("day", "version").text(f"{root}/manifests"))
+     .write.mode("append").partitionBy("day", "version").text(f"{root}/manifests"))
     inc = lines.where(F.col("file_name").startswith("/incoming/")).select(
         F.col("file_name").alias("source_file"), F.col("line").alias("value"))
-    inc.write.mode("errorifexists").partitionBy("source_file").text(f"{root}/incoming")
+    inc.write.mode("append").partitionBy("source_file").text(f"{root}/incoming")
