@@ -36,7 +36,7 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 
 def _int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
+    return F.regexp_extract(text, pattern, group).try_cast("int")
 
 
 def _fields_to_ntz(y, mo, d, h, mi, s) -> Column:
@@ -65,7 +65,7 @@ def parse_rfc822(text: Column) -> Column:
     p = RFC822_PATTERN
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]),
                              F.lower(F.regexp_extract(text, p, 2))).cast("int")
-    sec = F.coalesce(F.nullif(F.regexp_extract(text, p, 6), F.lit("")), F.lit("0")).cast("int")
+    sec = F.coalesce(F.nullif(F.regexp_extract(text, p, 6), F.lit("")), F.lit("0")).try_cast("int")
     ts = _fields_to_ntz(_int(text, p, 3), F.nullif(month, F.lit(0)), _int(text, p, 1),
                         _int(text, p, 4), _int(text, p, 5), sec)
     return F.when(text.rlike(p), ts)
@@ -77,9 +77,9 @@ def parse_iso8601(text: Column) -> Column:
     def opt(group: int, default: str) -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(text, p, group), F.lit("")), F.lit(default))
 
-    seconds = F.concat(opt(6, "0"), opt(7, ".0")).cast("decimal(16,6)")
+    seconds = F.concat(opt(6, "0"), opt(7, ".0")).try_cast("decimal(16,6)")
     ts = _fields_to_ntz(_int(text, p, 1), _int(text, p, 2), _int(text, p, 3),
-                        opt(4, "0").cast("int"), opt(5, "0").cast("int"), seconds)
+                        opt(4, "0").try_cast("int"), opt(5, "0").try_cast("int"), seconds)
     return F.when(text.rlike(p), ts)
 
 
