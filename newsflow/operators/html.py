@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.config import PROFILES, PublisherProfile
-from newsflow.session import ship_package
+from newsflow.session import ship_package, spread
 
 VOID_TAGS = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
                        "param", "source", "track", "wbr"])
@@ -270,5 +270,4 @@ def extract_paragraphs(pages: DataFrame, profile: PublisherProfile | None = None
             yield pd.DataFrame(out)
 
     ship_package(pages.sparkSession)
-    n = max(pages.sparkSession.sparkContext.defaultParallelism, 1)
-    return pages.select(*cols).repartition(n).mapInPandas(run, EXTRACTED)
+    return spread(pages.select(*cols)).mapInPandas(run, EXTRACTED)

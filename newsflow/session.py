@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "newsflow", master: str | None = None,
@@ -84,3 +84,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before heavy per-row work.
+
+    Stored text tables can be a few large row groups; a larger input keeps its
+    own partitioning.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
