@@ -51,7 +51,7 @@ def is_blank(line: Column) -> Column:
 
 def file_day(file_name: Column, pattern: str = DAY_FILE, group: int = 2) -> Column:
     """The date in a day file's name, null for other files."""
-    return F.try_to_date(F.nullif(F.regexp_extract(file_name, pattern, group), F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(F.regexp_extract(file_name, pattern, group), F.lit("")), "yyyy-MM-dd")
 
 
 def record_object(line: Column, file_name: Column | None = None) -> Column:
