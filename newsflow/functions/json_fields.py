@@ -88,7 +88,7 @@ def computed_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter below a projection by substituting each column
     with its defining expression; for columns built from a parsed document that
-    copies the whole parse into the predicate once per reference. Passing the
+    copies the whole parse into the predicate once per use. Passing the
     row through a one-element generator stops that substitution at this point.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

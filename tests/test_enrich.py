@@ -91,7 +91,7 @@ def test_embeddings_are_unit_deterministic_and_topical(spark, sf01):
     assert np.mean(same) > np.mean(diff)
 
 
-def test_enrich_articles_contract(spark, sf01):
+def test_enrich_articles_output(spark, sf01):
     rows = jobs.enrich_articles(spark, sf01).collect()
     n = duckdb.connect().execute(f"SELECT count(*) FROM '{sf01}/article_store.parquet'").fetchone()[0]
     assert len(rows) == n

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-import reference as R
+import rules as R
 from newsflow.operators import audit, store, validate
 from newsflow.plans import jobs
 from newsflow.schemas import NEWS_MESSAGES

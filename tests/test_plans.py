@@ -34,3 +34,10 @@ def test_top_k_windows_are_limited_before_the_shuffle(spark, sf01):
     first_copy = _plan(store.accepted_articles(
         jobs._t(spark, sf01, "news_messages"), jobs._t(spark, sf01, "article_store")))
     assert "partial_min" in first_copy
+
+
+def test_no_cartesian_products(spark, sf01):
+    for name in ("similar_articles", "search_articles", "related_by_keywords", "keyword_partial_search",
+                 "similar_pairs_approx", "index_consistency_check", "extract_keywords"):
+        plan = _plan(getattr(jobs, name)(spark, sf01))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
