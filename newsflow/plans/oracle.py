@@ -269,6 +269,10 @@ MERGE_ARCHIVE_SQL = f"""
 SELECT day, title, write_date, category, content, keywords, url
 FROM ({_day_records(('realtime', 'news_archive'), False)})"""
 
+ARCHIVE_DAY_SQL = f"""
+SELECT title, write_date, category, content, keywords, url
+FROM ({_day_records(('realtime', 'news_archive'), False)}) WHERE day = DATE '2025-05-05'"""
+
 DAY_HOUR_COUNTS_SQL = f"""
 SELECT day, substring(write_date, 12, 2) AS hour, count(*) AS count
 FROM ({_day_records(('realtime',), True)}) GROUP BY 1, 2"""
@@ -368,6 +372,7 @@ ORACLE_SQL: dict[str, str] = {
     "category_keyword_top": CATEGORY_KEYWORD_TOP_SQL,
     "keyword_trend": KEYWORD_TREND_SQL,
     "merge_archive": MERGE_ARCHIVE_SQL,
+    "archive_day": ARCHIVE_DAY_SQL,
     "day_hour_counts": DAY_HOUR_COUNTS_SQL,
     "hour_of": HOUR_OF_SQL,
     "migrate_landing_files": MIGRATE_LANDING_FILES_SQL,

@@ -133,3 +133,45 @@ def test_collection_job_messages(spark, sf01):
     for m in msgs:
         assert m.keywords == [] and m.content and m.url and m.write_date
         assert len(m.content) >= 50
+
+
+def _python_published(source, text, now=dt.datetime(2025, 6, 1)):
+    import email.utils
+    if text is None:
+        return dt.datetime(2025, 1, 1)
+    if source == "techdaily":
+        try:
+            if len(text) != 19:
+                raise ValueError(text)
+            return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return now
+    try:
+        return email.utils.parsedate_to_datetime(text).replace(tzinfo=None)
+    except (TypeError, ValueError):
+        pass
+    try:
+        return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).replace(tzinfo=None)
+    except ValueError:
+        return None
+
+
+def test_publication_dates_and_feed_lag_match_python(spark, sf01):
+    entries = jobs.feed_entries(spark, sf01).collect()
+    got = {(r.feed_id, r.pos): r.write_date for r in jobs.parse_published(spark, sf01).collect()}
+    assert got == {(e.feed_id, e.pos): _python_published(e.source, e.published) for e in entries}
+    fetched = dict(duckdb.connect().execute(f"SELECT feed_id, fetched_at FROM '{sf01}/feed_docs.parquet'").fetchall())
+    first = {}
+    for e in sorted(entries, key=lambda e: (fetched[e.feed_id], e.feed_id, e.pos)):
+        pub = None if e.published is None else _python_published(e.source, e.published, now=None)
+        if pub is not None:
+            first.setdefault((e.source, e.link), (fetched[e.feed_id] - pub).total_seconds() / 60)
+    want = {}
+    for (source, _), lag in first.items():
+        want.setdefault(source, []).append(lag)
+    rows = {r.source: r for r in jobs.feed_lag(spark, sf01).collect()}
+    assert set(rows) == set(want)
+    for source, lags in want.items():
+        assert rows[source].items == len(lags)
+        assert abs(rows[source].avg_lag_minutes - sum(lags) / len(lags)) < 1e-6
+        assert abs(rows[source].max_lag_minutes - max(lags)) < 1e-6
