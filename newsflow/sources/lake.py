@@ -155,6 +155,12 @@ def write_migration(loaded: DataFrame, rejected: DataFrame, root: str, run_ts: s
     rejected.write.mode("errorifexists").json(f"{root}/_rejects/migration/run={run_ts}")
 
 
+def scan_json(spark: SparkSession, path: str, whole_file: bool = False) -> DataFrame:
+    """Ad-hoc read of JSON files with an inferred schema; ``whole_file`` reads one
+    JSON document per file instead of one per line."""
+    return spark.read.option("multiLine", str(whole_file).lower()).json(path)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write a JSON dataset to a new folder (each run names its own)."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow import schemas
 
@@ -29,3 +30,25 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(table_path(root, name)[:-1] + "[t]")
+
+
+def message_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
+                   path: str | None = None) -> DataFrame:
+    """The topic as a stream with the stored topic table's columns.
+
+    ``fmt="kafka"`` reads a Kafka topic (``options`` carry the servers and the
+    subscription) and maps partition, offset and broker time onto
+    ``topic_partition``, ``msg_offset`` and ``received_at``; ``msg_id`` is the
+    partition in the high bits and the offset in the low bits, so it is unique
+    and increases in arrival order within a partition. Any other format reads
+    files with the fixed schema from ``path``.
+    """
+    if fmt != "kafka":
+        return spark.readStream.schema(schemas.NEWS_MESSAGES).format(fmt).load(path)
+    raw = spark.readStream.format("kafka").options(**(options or {})).load()
+    return raw.select(
+        ((F.col("partition").cast("long") * (1 << 40)) + F.col("offset")).alias("msg_id"),
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").cast("string").alias("value"))

@@ -100,3 +100,19 @@ def test_migration_keeps_every_valid_line(spark, scratch):
     got = sorted((r.zone, r.title) for r in loaded.collect())
     assert got == [("archive", None), ("realtime", "a"), ("realtime", "a")]
     assert [r.line for r in rejected.collect()] == ["not json"]
+
+
+def test_scan_json_reads_lines_and_whole_files(spark, scratch):
+    # Made-up JSON files for the test.
+    with open(f"{scratch}/lines.json", "w", encoding="utf-8") as fh:
+        fh.write('{"a": 1, "b": "x"}\n{"a": 2}\n')
+    with open(f"{scratch}/doc.json", "w", encoding="utf-8") as fh:
+        fh.write('{\n  "a": 3,\n  "b": "가"\n}\n')
+    assert sorted(r.a for r in lake.scan_json(spark, f"{scratch}/lines.json").collect()) == [1, 2]
+    assert [(r.a, r.b) for r in lake.scan_json(spark, f"{scratch}/doc.json", whole_file=True).collect()] == [(3, "가")]
+
+
+def test_file_message_stream_has_the_topic_schema(spark, sf01):
+    from newsflow.sources.tables import message_stream, table_path
+    stream = message_stream(spark, fmt="parquet", path=table_path(sf01, "news_messages")[:-1] + "[t]")
+    assert stream.isStreaming and stream.columns == ["msg_id", "topic_partition", "msg_offset", "received_at", "value"]
