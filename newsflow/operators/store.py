@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,13 +131,20 @@ def append_articles(spark: SparkSession, accepted: DataFrame, store_root: str, b
                     base_id: int, now: dt.datetime | str) -> DataFrame:
     """Write accepted articles as one batch directory of the article table.
 
-    Overwriting ``<store>/batch=<batch_id>`` makes a replay of the same batch
-    idempotent: it assigns no second id. Returns the written rows.
+    A batch directory ``<store>/batch=<batch_id>`` is written once (the write
+    commits atomically); a replay of the same batch finds it and returns it, so
+    it assigns no second id and nothing is overwritten. Returns the batch rows.
     """
+    path = f"{store_root.rstrip('/')}/batch={batch_id}"
+    try:
+        existing = spark.read.parquet(path)
+        if existing.limit(1).count() > 0:
+            return existing
+    except AnalysisException:
+        pass
     rows = assign_ids(accepted, base_id, ARRIVAL_ORDER).withColumn(
         "updated_at", F.lit(str(now)).cast("timestamp_ntz"))
-    path = f"{store_root.rstrip('/')}/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -14,10 +14,11 @@ micro-batch runs one function (``foreachBatch``) that feeds every sink:
 A deployment that only needs acceptance (first-copy state, rejects and
 counts) can switch enrichment off; sinks 2, 4 and 5 are then skipped.
 
-Every sink is written to a folder named by the batch id with overwrite, and
-every read of "what is already stored" leaves out the current batch id, so a
-restart that replays a batch rewrites the same rows: no sink gets a
-duplicate. State lives in these tables, not in the stream's memory, so a URL
+Every sink keeps one partition per batch id and writes it only when that
+batch is not yet committed there, and every read of "what is already stored"
+leaves out the current batch id, so a restart that replays a batch completes
+the sinks it had not reached and adds no duplicate to any sink; nothing is
+overwritten or deleted. State lives in these tables, not in the stream's memory, so a URL
 is accepted once for all time.
 """
 
@@ -98,9 +99,25 @@ def stored_articles(spark: SparkSession, sinks: IngestSinks, before_batch: int |
     return got
 
 
+def _committed(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a committed dataset exists at ``path`` (Spark moves files in at job commit)."""
+    try:
+        return spark.read.format(fmt).load(path).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    """Write one batch's partition of a sink unless that batch was already committed.
+
+    Each write commits atomically, so a replay after a restart finds the
+    partitions its earlier attempt committed and writes only the missing ones;
+    nothing is overwritten or deleted.
+    """
+    if _committed(df.sparkSession, f"{path}/batch={batch_id}"):
+        return
+    (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append")
+     .partitionBy("batch").parquet(path))
 
 
 def process_batch(batch: DataFrame, batch_id: int, sinks: IngestSinks) -> None:
@@ -157,8 +174,11 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: IngestSinks) -> None:
         landing_rows = committed.select(
             "title", dates.landing_form(F.col("write_date")).alias("write_date"), "category", "content",
             "keywords", "url", day.alias("day"), F.lit(batch_id).cast("long").alias("batch"))
-        (landing_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("ignoreNullFields", "false").partitionBy("day", "batch").json(sinks.landing))
+        marker = f"{sinks.root}/landing_batches/batch={batch_id}"
+        if not _committed(spark, marker):
+            (landing_rows.write.mode("append").option("ignoreNullFields", "false")
+             .partitionBy("day", "batch").json(sinks.landing))
+            spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(marker)
 
     counts = committed.groupBy(F.to_date("write_date").alias("day"),
                                F.hour("write_date").alias("hour")).agg(F.count(F.lit(1)).alias("articles"))
