@@ -89,8 +89,11 @@ def ship_package(spark: SparkSession) -> None:
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least the cluster's parallelism before heavy per-row work.
 
-    Stored text tables can be a few large row groups; a larger input keeps its
-    own partitioning.
+    Stored text tables can be a few large row groups; a larger input keeps its own
+    partitioning, and so does one that a shuffle has dealt out already. Only the plan
+    is looked at: nothing upstream runs.
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
