@@ -17,8 +17,8 @@ from newsflow.llm.storage import stored
 
 #: Items scheduled for each shard, at most twice: large groups, and parcels of small ones.
 ITEMS = 1_000
-#: Rows that are numbered together.
-CELL_ROWS = 200_000
+#: Parts of all rows: no more rows than one part are numbered together.
+NUMBERED_PARTS = 1_000
 
 
 def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", items: int = ITEMS) -> DataFrame:
@@ -69,8 +69,9 @@ def _schedule(items: list, shards: int) -> list[tuple]:
     """(large, parcel, shard, cells to number its rows in) for each item, the largest first."""
     loads = [(0, shard) for shard in range(shards)]
     placed = []
+    part = 1 + sum(item["rows"] for item in items) // NUMBERED_PARTS
     for item in sorted(items, key=lambda r: (-r["size"], r["parcel"], r["large"])):
         load, shard = heapq.heappop(loads)
         heapq.heappush(loads, (load + item["size"], shard))
-        placed.append((item["large"], item["parcel"], shard, 1 + item["rows"] // CELL_ROWS))
+        placed.append((item["large"], item["parcel"], shard, 1 + item["rows"] // part))
     return placed
