@@ -7,15 +7,15 @@ down to one.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsflow.llm.storage import stored
 from newsflow.llm.tokens import Values
 from newsflow.llm.wordmemo import WordMemo
 from newsflow.llm.words import slices, text_bytes
@@ -33,32 +33,27 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """Word and n-gram scores by language, from rows with a text and a language.
 
     Learns from at most about ``sample_texts`` whole texts of each language, chosen by a hash
-    of the text, and keeps the ``words`` most frequent words: the model's size has a bound.
+    of the text, and keeps the ``words`` most frequent words and twice as many n-grams of them:
+    the model's size has a bound.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         "text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
     languages = sorted(sizes)
     if not languages:
-        return {"languages": [], "words": {}, "grams": {}}
+        return {"languages": [], "words": ([], []), "grams": ([], [])}
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_texts / sizes[lang]))])
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000)
-    counted = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-               .groupBy("word", "lang").count().groupBy("word")
-               .agg(F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
-               .orderBy(F.desc("n"), "word").limit(words).collect())
-    number = {lang: i for i, lang in enumerate(languages)}
-    seen: dict[str, np.ndarray] = {}
-    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for row in counted:
-        count = np.zeros(len(languages))
-        for lang, n in row["by"].items():
-            count[number[lang]] = n
-        seen[row["word"]] = count
-        once = np.sqrt(count)  # so that a few very frequent words don't stand for the whole language
-        for gram in _grams(row["word"]):
-            grams[gram] += once
-    return {"languages": languages, "words": _scores(seen), "grams": _scores({g: c for g, c in grams.items() if c.sum() >= 2})}
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("count")).otherwise(0)).cast("double") for lang in languages]
+    counted = stored(sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("key"))
+                     .groupBy("key", "lang").count().groupBy("key").agg(F.array(*by_language).alias("counts"), F.sum("count").alias("n"))
+                     .orderBy(F.desc("n"), "key").limit(words), "language-words")
+    # Roots of the counts, so that a few very frequent words don't stand for the whole language.
+    roots = [F.sum(F.sqrt(F.get("counts", i))) for i in range(len(languages))]
+    grams = (counted.select("counts", F.explode(_grams(F.concat(F.lit(" "), "key", F.lit(" ")))).alias("key"))
+             .groupBy("key").agg(F.array(*roots).alias("counts"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").orderBy(F.desc("n"), "key").limit(2 * words))
+    return {"languages": languages, "words": _scores(counted), "grams": _scores(grams)}
 
 
 def identify_languages(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
@@ -91,27 +86,27 @@ def document_languages(spark, sf_dir: str) -> DataFrame:
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"))
 
 
-def _grams(word: str):
-    """All runs of one to four characters of a word, its borders marked."""
-    marked = f" {word} "
-    for n in range(1, LONGEST_GRAM + 1):
-        for at in range(len(marked) - n + 1):
-            yield marked[at: at + n]
+def _grams(marked: Column) -> Column:
+    """All runs of one to four characters of a word with marked borders."""
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.least(F.lit(LONGEST_GRAM), F.char_length(marked))), lambda n: F.transform(
+        F.sequence(F.lit(1), F.char_length(marked) - n + 1), lambda at: F.substring(marked, at, n))))
 
 
-def _scores(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Log frequency in each language, less the mean over the languages."""
-    if not counts:
-        return {}
-    table = np.array(list(counts.values()))
+def _scores(counted: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The keys, and for each its log frequency in every language less the mean over the languages."""
+    found = counted.select("key", "counts").toArrow().combine_chunks()
+    keys = found["key"].to_pylist()
+    if not keys:
+        return keys, np.zeros((0, 0), np.float32)
+    table = pc.list_flatten(found["counts"]).to_numpy().reshape(len(keys), -1)
     logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
-    logs -= logs.mean(axis=1, keepdims=True)
-    return dict(zip(counts, logs.astype(np.float32)))
+    return keys, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 class _Scorer:
     def __init__(self, model: dict):
-        self.languages, self.known, self.grams = model["languages"], model["words"], model["grams"]
+        self.languages = model["languages"]
+        self.known, self.grams = (dict(zip(*model[part])) for part in ("words", "grams"))
         self.none = np.zeros(max(1, len(self.languages)), np.float32)
         self.values = [Values(np.float32) for _ in self.none]
         self.memo = WordMemo(self._learn, lambda n: [v.cut(n) for v in self.values], 1_000_000)
