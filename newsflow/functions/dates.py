@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from newsflow import config
 
 # yyyy-MM-dd HH:mm:ss or yyyy-MM-ddTHH:mm:ss, optionally followed by Z or ±HH:MM.
-MESSAGE_DATE_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})"
-                        r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$")
+MESSAGE_DATE_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)"
+                        r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z")
 
 # yyyy-MM-dd HH:mm:ss exactly.
-STRICT_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+STRICT_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 # RFC 822 date with weekday and numeric offset, e.g. "Wed, 07 May 2025 01:21:12 +0900".
 RFC822_PATTERN = (r"^[A-Za-z]{3},\s*(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+"

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
-    Parsing the text wrapped in brackets rejects trailing content after the
-    object, which a bare parse would ignore; repeated keys and a byte-order
-    mark make the parse fail.
+    A bare parse would ignore content after the object. The text must parse both
+    between brackets and as a field's value: whatever closes one of the two early
+    breaks the other. Repeated keys and a byte-order mark make the parse fail.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.get(items, 0)
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     return F.when(
-        (F.size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
+        (F.size(items) == 1) & alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def field(obj: Column, key: str) -> Column:

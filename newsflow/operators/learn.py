@@ -42,7 +42,7 @@ def train_category_model(train: DataFrame, num_features: int = 1 << 16, smoothin
     ])
     model = pipeline.fit(labelled)
     labels = model.stages[0].labels
-    return PipelineModel(stages=[*model.stages, IndexToString(
+    return PipelineModel(stages=[*model.stages[1:], IndexToString(
         inputCol="prediction", outputCol="predicted", labels=labels)])
 
 

@@ -11,7 +11,7 @@ import json
 import re
 
 REQUIRED = ("title", "writer", "write_date", "content", "url")
-DATE_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$")
+DATE_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\Z")
 
 
 class _Dup(Exception):
