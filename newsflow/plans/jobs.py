@@ -566,7 +566,12 @@ def similar_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_pairs_approx(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.similar_pairs_approx(_t(spark, root, "article_store"), dim=config.EMBEDDING_DIM)
+    return similarity.similar_pairs_approx(_t(spark, root, "article_store"))
+
+
+def reader_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unread articles for every reader, closest to what the reader has opened."""
+    return similarity.reader_recommendations(_t(spark, root, "result_log"), _t(spark, root, "article_store"))
 
 
 def related_by_keywords(spark: SparkSession, root: str) -> DataFrame:

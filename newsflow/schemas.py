@@ -76,6 +76,37 @@ SEARCH_REQUESTS = T.StructType([
     T.StructField("k", T.IntegerType()),
 ])
 
+RESULT_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("view_id", T.LongType()),
+    T.StructField("reader_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("article_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("shown_at", T.TimestampNTZType()),
+    T.StructField("opened_at", T.TimestampNTZType()),
+])
+
+ARCHIVE_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
+
+ARCHIVE_RUN_LINES = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
+SYNC_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("finished_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "feed_docs": FEED_DOCS,
     "article_pages": ARTICLE_PAGES,
@@ -86,6 +117,10 @@ TABLES = {
     "category_lexicon": CATEGORY_LEXICON,
     "stop_terms": STOP_TERMS,
     "search_requests": SEARCH_REQUESTS,
+    "result_log": RESULT_LOG,
+    "archive_runs": ARCHIVE_RUNS,
+    "archive_run_lines": ARCHIVE_RUN_LINES,
+    "sync_runs": SYNC_RUNS,
 }
 
 # The six fields of a landing record, in file order.

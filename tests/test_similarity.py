@@ -1,8 +1,13 @@
 """Similarity jobs: approximate neighbours against exact ones, Jaccard top-k against brute force."""
 
+import datetime as dt
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from newsflow.operators import similarity
 from newsflow.plans import jobs
 
@@ -11,7 +16,7 @@ def test_approximate_neighbours_recall(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     articles = jobs._t(spark, root, "article_store")
     approx = {}
-    for r in similarity.similar_pairs_approx(articles, dim=1536).collect():
+    for r in similarity.similar_pairs_approx(articles).collect():
         approx.setdefault(r.id, set()).add(r.neighbor_id)
         assert r.id != r.neighbor_id
     exact = {}
@@ -21,6 +26,37 @@ def test_approximate_neighbours_recall(spark, data_dir):
     assert recall >= 0.9, recall
 
 
+def test_neighbour_recall_holds_on_a_large_table(spark, scratch):
+    """20,000 made-up vectors around 15 directions, one of which holds a third of them."""
+    rng = np.random.default_rng(5)
+    n, dim = 20_000, 96
+    group = np.where(rng.random(n) < 1 / 3, 0, rng.integers(1, 15, n))
+    rows = rng.standard_normal((15, dim))[group] + 0.8 * rng.standard_normal((n, dim))
+    rows = rows.astype(np.float32)
+    pq.write_table(pa.table({"id": np.arange(n), "embedding": list(rows)}), f"{scratch}/vectors.parquet")
+    found = similarity.similar_pairs_approx(spark.read.parquet(f"{scratch}/vectors.parquet")).toPandas()
+    assert found.groupby("id").size().eq(10).all() and found["id"].nunique() == n
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    asked = np.arange(0, n, 20)
+    cosine = unit[asked] @ unit.T
+    cosine[np.arange(len(asked)), asked] = -1
+    exact = np.argpartition(-cosine, 10, axis=1)[:, :10]
+    got = found.groupby("id")["neighbor_id"].agg(set)
+    assert np.mean([len(got[i] & set(e)) / 10 for i, e in zip(asked, exact)]) >= 0.9
+
+
+def test_recommendations_leave_out_opened_articles(spark):
+    """A made-up log: reader 1 opened articles 1 and 2, reader 2 only one that is gone, reader 3 none."""
+    opened = dt.datetime(2025, 5, 1)
+    log = spark.createDataFrame([(1, 1, opened), (1, 1, opened), (1, 2, opened), (1, 3, None), (2, 99, opened),
+                                 (3, 1, None)], "reader_id long, article_id long, opened_at timestamp_ntz")
+    articles = spark.createDataFrame([(1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0]), (4, [3.0, 3.0]), (5, [0.0, 0.0]),
+                                      (6, [0.0, 5.0])], "id long, embedding array<float>")
+    got = [(r.reader_id, r.id, r["rank"], round(r.similarity, 6))
+           for r in similarity.reader_recommendations(log, articles).orderBy("rank").collect()]
+    assert got == [(1, 4, 1, 1.0), (1, 3, 2, 0.707107), (1, 6, 3, 0.707107)]
+
+
 def test_related_by_keywords_with_a_hot_keyword(spark):
     rng = random.Random(3)
     pool = [f"k{i}" for i in range(12)]
