@@ -20,7 +20,7 @@ from newsflow.config import CIRCUITNEWS, ECONHERALD, TECHDAILY
 from newsflow.functions import dates
 from newsflow.functions import json_fields as J
 from newsflow.functions import text as text_fns
-from newsflow.operators import audit, collect, enrich, learn, report, search, similarity, store, validate
+from newsflow.operators import audit, collect, enrich, learn, monitor, report, search, similarity, store, validate
 from newsflow.operators.html import extract_paragraphs
 from newsflow.session import run_dir, shared_dir
 from newsflow.sources import feeds, lake, landing
@@ -243,6 +243,35 @@ def route_late_articles(spark: SparkSession, root: str) -> DataFrame:
         (F.to_date("received_at") > F.to_date("write_date")).alias("late"))
 
 
+# --- reports along the way of an article -------------------------------------------------
+
+def article_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Editing history of every article on the topic."""
+    return monitor.article_revisions(_t(spark, root, "news_messages"))
+
+
+def collection_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Where feed links get lost between page, message, article table and index."""
+    return monitor.collection_losses(
+        feeds.feed_entries(_t(spark, root, "feed_docs")), _t(spark, root, "article_pages"),
+        _t(spark, root, "news_messages"), _t(spark, root, "article_store"), _t(spark, root, "index_docs"))
+
+
+def archive_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records lost or doubled by the archiving runs of each day."""
+    return monitor.archive_integrity_report(_t(spark, root, "archive_runs"), _t(spark, root, "archive_run_lines"))
+
+
+def index_sync_lag(spark: SparkSession, root: str, lookback_minutes: int = config.SYNC_LOOKBACK_MINUTES) -> DataFrame:
+    """Waiting times and missed changes of every index sync."""
+    return monitor.index_sync_lag(_t(spark, root, "article_store"), _t(spark, root, "sync_runs"), lookback_minutes)
+
+
+def search_click_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """Opened search results per query and article, corrected for their positions."""
+    return monitor.search_click_feedback(_t(spark, root, "result_log"), _t(spark, root, "search_requests"))
+
+
 # --- streaming ingest -------------------------------------------------------------------
 
 def _run_ingest(spark: SparkSession, root: str, full: bool = True) -> ingest.IngestSinks:
@@ -390,29 +419,17 @@ def enrich_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learned_category_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on stored labels (ids not divisible by 10), predict the held-out tenth.
+    """Train on stored labels and predict the held-out tenth (ids that leave 1 when divided by 10).
 
     The fitted pipeline is saved and the held-out accuracy written next to it.
-    When the held-out rows carry no known label, accuracy is measured instead on
-    a validation fold (a tenth of the training rows by id hash) with a model
-    fitted on the rest.
     """
     a = _t(spark, root, "article_store")
-    held = (F.col("id") % 10) == 0
-    train = a.where(~held)
-    model = learn.train_category_model(train)
+    held = (F.col("id") % 10) == 1
+    model = learn.train_category_model(a.where(~held))
     out = run_dir(spark, "category_model")
     model.write().save(f"{out}/model")
-    predictions = learn.predict_categories(model, a.where(held)).persist()
-    acc = learn.held_out_accuracy(predictions, a).withColumn("split", F.lit("held_out"))
-    if acc.first()["rows"] == 0:
-        fold = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
-        check = learn.train_category_model(train.where(~fold))
-        acc = learn.held_out_accuracy(learn.predict_categories(check, train.where(fold)), a).withColumn(
-            "split", F.lit("validation_fold"))
-    acc.write.mode("errorifexists").json(f"{out}/accuracy")
-    row = acc.first()
-    log.info("%s accuracy %s over %s rows", row["split"], row["accuracy"], row["rows"])
+    predictions = learn.predict_categories(model, a.where(held))
+    learn.held_out_accuracy(predictions, a).write.mode("errorifexists").json(f"{out}/accuracy")
     return predictions
 
 

@@ -341,7 +341,37 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, id) AS rank FROM s)
 WHERE rank <= k"""
 
+SEARCH_CLICK_FEEDBACK_SQL = f"""
+WITH shown AS (
+  SELECT view_id, request_id, article_id, position, CAST(count(opened_at) > 0 AS INT) AS opened
+  FROM result_log GROUP BY ALL),
+rates AS (SELECT position, avg(opened) AS rate FROM shown GROUP BY position),
+queries AS (
+  SELECT request_id, trim(regexp_replace(lower(query_text), '{_WS}+', ' ', 'g')) AS query FROM search_requests)
+SELECT query, article_id, count(*) AS shown, sum(opened) AS opened, sum(rate) AS expected,
+       sum(opened) / nullif(sum(rate), 0) AS lift
+FROM shown JOIN rates USING (position) JOIN queries USING (request_id)
+WHERE query <> '' GROUP BY query, article_id
+"""
+
+INDEX_SYNC_LAG_SQL = """
+WITH runs AS (SELECT *, row_number() OVER (ORDER BY started_at, run_id) AS n FROM sync_runs WHERE finished_at IS NOT NULL),
+changed AS (
+  SELECT id, updated_at, (SELECT min(n) FROM runs WHERE updated_at <= started_at
+                          AND updated_at > started_at - INTERVAL 10 MINUTE) AS covering,
+         (SELECT min(n) FROM runs WHERE started_at >= updated_at) AS following
+  FROM article_store),
+waits AS (SELECT r.n, epoch(r.finished_at - c.updated_at) AS wait FROM changed c JOIN runs r ON r.n = c.covering),
+served AS (SELECT n, count(*) AS articles, avg(wait) AS mean, max(wait) AS longest FROM waits GROUP BY n),
+missed AS (SELECT following AS n, count(*) AS missed FROM changed WHERE covering IS NULL GROUP BY following)
+SELECT run_id, started_at, coalesce(articles, 0) AS articles, mean AS avg_wait_seconds, longest AS max_wait_seconds,
+       coalesce(missed, 0) AS missed
+FROM runs LEFT JOIN served USING (n) LEFT JOIN missed USING (n)
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "search_click_feedback": SEARCH_CLICK_FEEDBACK_SQL,
+    "index_sync_lag": INDEX_SYNC_LAG_SQL,
     "scan_articles": SCAN_ARTICLES_SQL,
     "list_articles": LIST_ARTICLES_SQL,
     "changed_since": CHANGED_SINCE_SQL,

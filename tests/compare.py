@@ -9,7 +9,8 @@ import math
 import duckdb
 
 TABLES = ("feed_docs", "article_pages", "news_messages", "article_store", "index_docs", "landing_lines",
-          "category_lexicon", "stop_terms", "search_requests")
+          "category_lexicon", "stop_terms", "search_requests", "result_log", "archive_runs",
+          "archive_run_lines", "sync_runs")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
