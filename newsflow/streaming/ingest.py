@@ -14,17 +14,20 @@ micro-batch runs one function (``foreachBatch``) that feeds every sink:
 A deployment that only needs acceptance (first-copy state, rejects and
 counts) can switch enrichment off; sinks 2, 4 and 5 are then skipped.
 
-Every sink keeps one partition per batch id and writes it only when that
-batch is not yet committed there, and every read of "what is already stored"
-leaves out the current batch id, so a restart that replays a batch completes
-the sinks it had not reached and adds no duplicate to any sink; nothing is
-overwritten or deleted. State lives in these tables, not in the stream's memory, so a URL
-is accepted once for all time.
+Each run of a batch writes to folders of its own, and one commit record at the end
+makes them count: every reader goes by these records. Whatever a crash leaves behind is
+therefore never seen, and a replayed batch that was committed does nothing. Nothing is
+overwritten or deleted.
+
+State lives in these tables, not in the stream's memory. A URL's article is its message
+that arrived first; should that one come in a later batch than another, its row takes
+the other's place under the same id, so batch boundaries don't matter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -69,131 +72,111 @@ class IngestSinks:
     def hourly(self) -> str:
         return f"{self.root}/hourly_counts"
 
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/commits"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-STORED_BATCH_SCHEMA = ("url string, msg_id long, received_at timestamp_ntz, title string, writer string, "
-                       "write_date timestamp_ntz, content string, category string, keywords array<string>, "
-                       "embedding array<float>, id long, updated_at timestamp_ntz, batch long")
-
-
-def stored_articles(spark: SparkSession, sinks: IngestSinks, before_batch: int | None = None) -> DataFrame:
-    """Articles appended by the stream, optionally only those of earlier batches."""
-    got = _read_batches(spark, sinks.articles, STORED_BATCH_SCHEMA)
-    if got is None:
-        return spark.createDataFrame([], STORED_BATCH_SCHEMA)
-    if before_batch is not None:
-        got = got.where(F.col("batch") < before_batch)
-    return got
+ATTEMPT = "batch long, attempt string"
+REJECT_SCHEMA = f"msg_id long, reason string, value string, {ATTEMPT}"
+HOURLY_SCHEMA = f"day date, hour int, articles long, {ATTEMPT}"
+STORED_SCHEMA = ("url string, msg_id long, received_at timestamp_ntz, topic_partition int, msg_offset long, title string, "
+                 "writer string, write_date timestamp_ntz, content string, category string, keywords array<string>, "
+                 f"embedding array<float>, id long, updated_at timestamp_ntz, {ATTEMPT}")
+INDEX_SCHEMA = ("doc_key string, " + ", ".join(
+    f"{c} {'array<string>' if c == 'keywords' else 'string'}" for c in search.SUPPLIED) + f", {ATTEMPT}")
+LANDING_SCHEMA = ("title string, write_date string, category string, content string, keywords array<string>, url string, "
+                  f"day date, {ATTEMPT}")
 
 
-def _committed(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when a committed dataset exists at ``path`` (Spark moves files in at job commit)."""
+def _load(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """All rows of a sink, committed or not; none when it was never written."""
     try:
-        return spark.read.format(fmt).load(path).limit(1).count() > 0
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException:
-        return False
+        return spark.createDataFrame([], schema)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's partition of a sink unless that batch was already committed.
+def _committed(spark: SparkSession, sinks: IngestSinks, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of a sink that belong to committed batches."""
+    return _load(spark, path, schema, fmt).join(_load(spark, sinks.commits, ATTEMPT), ["batch", "attempt"], "left_semi")
 
-    Each write commits atomically, so a replay after a restart finds the
-    partitions its earlier attempt committed and writes only the missing ones;
-    nothing is overwritten or deleted.
-    """
-    if _committed(df.sparkSession, f"{path}/batch={batch_id}"):
-        return
-    (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append")
-     .partitionBy("batch").parquet(path))
+
+def stored_articles(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
+    """Articles stored by the stream: for each URL the message that arrived first."""
+    rows = _committed(spark, sinks, sinks.articles, STORED_SCHEMA)
+    return store.first_per_key(rows, "url", store.ARRIVAL_ORDER, rows.columns)
 
 
 def process_batch(batch: DataFrame, batch_id: int, sinks: IngestSinks) -> None:
     """The micro-batch function; safe to run again for the same batch id."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    checked = validate.reject_reason_with_limits(validate.check_messages(batch)).persist()
+    if not _load(spark, sinks.commits, ATTEMPT).where(F.col("batch") == batch_id).isEmpty():
+        return
+    attempt = uuid.uuid4().hex
 
-    rejects = checked.where(F.col("reason").isNotNull()).select("msg_id", "reason", "value")
-    _write_batch(rejects, sinks.rejects, batch_id)
+    def write(rows: DataFrame, path: str, fmt: str = "parquet", by: tuple[str, ...] = ()) -> None:
+        (rows.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy(*by, "batch", "attempt").format(fmt)
+         .options(**({"ignoreNullFields": "false"} if fmt == "json" else {})).save(path))
 
-    earlier = stored_articles(spark, sinks, before_batch=batch_id)
-    known = earlier.select("url")
-    if sinks.base_store is not None:
-        known = known.unionByName(sinks.base_store.select("url"))
-    ok = checked.where(F.col("reason").isNull())
-    payload = ["msg_id", "title", "writer", "write_date", "content"]
-    first = store.first_per_key(ok, "url", store.ARRIVAL_ORDER, payload)
-    new = store.new_articles(first, known)
-    new = new.withColumn("id", F.lit(None).cast("long")).persist()
+    checked = validate.reject_reason_with_limits(validate.check_messages(batch)).persist()
+    write(checked.where(F.col("reason").isNotNull()).select("msg_id", "reason", "value"), sinks.rejects)
 
-    base_ids = [earlier.select("id")]
+    ok = checked.where(F.col("reason").isNull())
+    first = store.first_per_key(ok, "url", store.ARRIVAL_ORDER, ["msg_id", "title", "writer", "write_date", "content"])
+    earlier = stored_articles(spark, sinks)
+    ids = earlier.select("id")
     if sinks.base_store is not None:
-        base_ids.append(sinks.base_store.select("id"))
-    ids = base_ids[0]
-    for extra in base_ids[1:]:
-        ids = ids.unionByName(extra)
+        first = store.new_articles(first, sinks.base_store)
+        ids = ids.unionByName(sinks.base_store.select("id"))
     base_id = ids.agg(F.max("id")).first()[0] or 0
+    held = earlier.select("url", F.struct(*store.ARRIVAL_ORDER).alias("held_since"), F.col("id").alias("held_id"),
+                          F.col("write_date").alias("held_date"))
+    new = first.join(held, "url", "left").where(
+        F.col("held_id").isNull() | (F.struct(*store.ARRIVAL_ORDER) < F.col("held_since")))
+    numbered = (store.assign_ids(new, int(base_id), store.ARRIVAL_ORDER)
+                .withColumn("id", F.coalesce("held_id", "id")).persist())
 
-    numbered = store.assign_ids(new.drop("id"), int(base_id), store.ARRIVAL_ORDER).persist()
     now = sinks.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S")
     if sinks.enrich:
         enriched, failed = enrich.enrich_articles(
             numbered.select("id", "content"), sinks.lexicon, sinks.stop_terms, dim=sinks.dim,
             frequencies=sinks.frequencies)
         rows = numbered.join(enriched, "id")
-        _write_batch(numbered.join(failed, "id").select(
+        write(numbered.join(failed, "id").select(
             "msg_id", F.col("failed_step").alias("reason"), F.lit(None).cast("string").alias("value")),
-            f"{sinks.rejects}_enrichment", batch_id)
+            f"{sinks.rejects}_enrichment")
     else:
         rows = numbered.select("*", F.lit(None).cast("string").alias("category"),
                                F.lit(None).cast("array<string>").alias("keywords"),
                                F.lit(None).cast("array<float>").alias("embedding"))
-    rows = rows.select("url", "msg_id", "received_at", "title", "writer", "write_date", "content",
-                       "category", "keywords", "embedding", "id",
-                       F.lit(now).cast("timestamp_ntz").alias("updated_at"))
-    _write_batch(rows, sinks.articles, batch_id)
+    write(rows.select("url", "msg_id", *store.ARRIVAL_ORDER, "title", "writer", "write_date", "content", "category",
+                      "keywords", "embedding", "id", F.lit(now).cast("timestamp_ntz").alias("updated_at")), sinks.articles)
 
-    committed = stored_articles(spark, sinks).where(F.col("batch") == batch_id)
+    written = _load(spark, sinks.articles, STORED_SCHEMA).where(
+        (F.col("batch") == batch_id) & (F.col("attempt") == attempt)).drop("batch", "attempt")
     if sinks.enrich:
-        _write_batch(search.rebuilt_index(committed).select(
-            "doc_key", *search.SUPPLIED), sinks.index_changes, batch_id)
-        day = dates.day_key(F.col("write_date"))
-        landing_rows = committed.select(
-            "title", dates.landing_form(F.col("write_date")).alias("write_date"), "category", "content",
-            "keywords", "url", day.alias("day"), F.lit(batch_id).cast("long").alias("batch"))
-        marker = f"{sinks.root}/landing_batches/batch={batch_id}"
-        if not _committed(spark, marker):
-            (landing_rows.write.mode("append").option("ignoreNullFields", "false")
-             .partitionBy("day", "batch").json(sinks.landing))
-            spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(marker)
-
-    counts = committed.groupBy(F.to_date("write_date").alias("day"),
-                               F.hour("write_date").alias("hour")).agg(F.count(F.lit(1)).alias("articles"))
-    prev = _read_batches(spark, sinks.hourly, "day date, hour int, articles long, batch long")
-    if prev is not None:
-        last = prev.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        if last is not None:
-            counts = counts.unionByName(prev.where(F.col("batch") == last).drop("batch"))
-    total = counts.groupBy("day", "hour").agg(F.sum("articles").alias("articles"))
-    _write_batch(total, sinks.hourly, batch_id)
-
+        write(search.rebuilt_index(written).select("doc_key", *search.SUPPLIED), sinks.index_changes)
+        write(written.select("title", dates.landing_form(F.col("write_date")).alias("write_date"), "category", "content",
+                             "keywords", "url", dates.day_key(F.col("write_date")).alias("day")),
+              sinks.landing, "json", ("day",))
+
+    # An article that takes another's place is counted in its own hour and no longer in the other's.
+    changes = written.select("url", "write_date", F.lit(1).alias("n")).unionByName(
+        held.join(written.select("url"), "url", "left_semi").select("url", F.col("held_date").alias("write_date"), F.lit(-1).alias("n")))
+    counts = changes.groupBy(F.to_date("write_date").alias("day"), F.hour("write_date").alias("hour")).agg(
+        F.sum("n").alias("articles"))
+    total = counts.unionByName(hourly_counts(spark, sinks)).groupBy("day", "hour").agg(F.sum("articles").alias("articles"))
+    write(total, sinks.hourly)
+
+    spark.createDataFrame([(batch_id, attempt)], ATTEMPT).coalesce(1).write.mode("append").parquet(sinks.commits)
     numbered.unpersist()
-    new.unpersist()
     checked.unpersist()
-    batch.unpersist()
 
 
 def run_ingest(messages_stream: DataFrame, sinks: IngestSinks, available_now: bool = True):
@@ -215,25 +198,26 @@ def accepted_urls(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
 
 def hourly_counts(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
     """The latest running counts per publication day and hour."""
-    prev = _read_batches(spark, sinks.hourly, "day date, hour int, articles long, batch long")
-    if prev is None:
-        return spark.createDataFrame([], "day date, hour int, articles long")
-    last = prev.agg(F.max("batch")).first()[0]
-    return prev.where(F.col("batch") == last).select("day", "hour", "articles")
+    rows = _committed(spark, sinks, sinks.hourly, HOURLY_SCHEMA)
+    last = rows.agg(F.max("batch")).first()[0]
+    return rows.where((F.col("batch") == last) & (F.col("articles") > 0)).select("day", "hour", "articles")
 
 
 def all_rejects(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
-    got = _read_batches(spark, sinks.rejects, "msg_id long, reason string, value string, batch long")
-    if got is None:
-        return spark.createDataFrame([], "msg_id long, reason string, value string")
-    return got.select("msg_id", "reason", "value")
+    return _committed(spark, sinks, sinks.rejects, REJECT_SCHEMA).select("msg_id", "reason", "value")
+
+
+def landing_records(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
+    """Landing records of the stored articles with their publication day."""
+    rows = _committed(spark, sinks, sinks.landing, LANDING_SCHEMA, "json")
+    current = _committed(spark, sinks, sinks.articles, STORED_SCHEMA)
+    current = store.first_per_key(current, "url", store.ARRIVAL_ORDER, ["batch"]).select("url", "batch")
+    return rows.join(current, ["url", "batch"], "left_semi").drop("batch", "attempt")
 
 
 def search_index(spark: SparkSession, sinks: IngestSinks, base_index: DataFrame) -> DataFrame:
     """The base index with every batch's changes applied, later batches winning."""
-    changes = _read_batches(spark, sinks.index_changes)
-    if changes is None:
-        return base_index.select(*search.INDEX_COLUMNS)
+    changes = _committed(spark, sinks, sinks.index_changes, INDEX_SCHEMA)
     latest = changes.groupBy("doc_key").agg(F.max(F.struct("batch", *search.SUPPLIED)).alias("_c"))
     latest = latest.select("doc_key", *[F.col(f"_c.{c}").alias(c) for c in search.SUPPLIED])
     return search.upsert_documents(base_index, latest)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsflow.plans import jobs
@@ -46,6 +47,31 @@ def test_replayed_batch_adds_nothing_and_batches_do_not_matter(spark, sf01):
     assert sorted((r.url, r.msg_id) for r in ingest.accepted_urls(spark, single).collect()) == got
 
 
+def test_crash_and_batch_order_do_not_matter(spark, sf01, monkeypatch):
+    """The message that arrived first comes in the second batch, whose first run dies before its commit."""
+    stored = jobs._t(spark, sf01, "article_store")
+    late = spark.createDataFrame([_msg(2, "https://n.example/a", dt.datetime(2025, 5, 3, 12)),
+                                  _msg(3, "https://n.example/b", dt.datetime(2025, 5, 3, 13))], NEWS_MESSAGES)
+    early = spark.createDataFrame([_msg(1, "https://n.example/a", dt.datetime(2025, 5, 3, 11)),
+                                   (4, 0, 4, dt.datetime(2025, 5, 3, 14), "{broken")], NEWS_MESSAGES)
+    sinks = ingest.IngestSinks(root=run_dir(spark, "test-ingest"), base_store=stored, enrich=False,
+                               now="2025-06-01 00:00:00")
+    ingest.process_batch(late, 0, sinks)
+    before = {r.url: r.id for r in ingest.stored_articles(spark, sinks).collect()}
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "hourly_counts", lambda *_: 1 / 0)  # after rejects and articles are written
+        with pytest.raises(ZeroDivisionError):
+            ingest.process_batch(early, 1, sinks)
+    assert {r.url: r.msg_id for r in ingest.stored_articles(spark, sinks).collect()}["https://n.example/a"] == 2
+    assert ingest.all_rejects(spark, sinks).count() == 0
+    ingest.process_batch(early, 1, sinks)
+    rows = ingest.stored_articles(spark, sinks).collect()
+    assert {r.url: r.msg_id for r in rows} == {"https://n.example/a": 1, "https://n.example/b": 3}
+    assert {r.url: r.id for r in rows} == before
+    assert ingest.all_rejects(spark, sinks).count() == 1
+    assert [r.articles for r in ingest.hourly_counts(spark, sinks).collect()] == [2]
+
+
 def test_full_ingest_feeds_every_sink(spark, sf01):
     stored = jobs._t(spark, sf01, "article_store")
     sinks = ingest.IngestSinks(root=run_dir(spark, "test-ingest"), base_store=stored,
@@ -58,7 +84,7 @@ def test_full_ingest_feeds_every_sink(spark, sf01):
     assert len(art) == 1 and art[0].category is not None and len(art[0].embedding) == 1536
     index = ingest.search_index(spark, sinks, jobs._t(spark, sf01, "index_docs"))
     assert index.where(F.col("doc_key") == "https://n.example/a").count() == 1
-    landing = spark.read.json(sinks.landing)
+    landing = ingest.landing_records(spark, sinks)
     assert landing.count() == 1 and landing.first().day.isoformat() == "2025-05-03"
 
 
