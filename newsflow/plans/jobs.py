@@ -512,7 +512,8 @@ def archive_day(spark: SparkSession, root: str, day: str = DEFAULT_ARCHIVE_DAY)
     """Archive one day: the landing lines are laid out as lake files, then merged into a
     new archive version; returns the archive as written."""
     lake_root = run_dir(spark, "lake")
-    lake.import_lines(_lines(spark, root), lake_root)
+    files = [landing.realtime_file(day), landing.archive_file(day)]
+    lake.import_lines(_lines(spark, root).where(F.col("file_name").isin(files)), lake_root)
     result = lake.archive_day(spark, lake_root, day, lake.run_stamp())
     log.info("archived %s", result)
     return spark.read.schema(landing.schemas.LANDING_RECORD).json(result["archive"])

@@ -95,13 +95,13 @@ def merge_archive(existing: DataFrame, day_records: DataFrame) -> DataFrame:
     return existing.select(*cols).unionByName(day_records.select(*cols), allowMissingColumns=True)
 
 
-def archive_day(spark: SparkSession, root: str, day: str, run_ts: str, partitions: int = 1) -> dict:
+def archive_day(spark: SparkSession, root: str, day: str, run_ts: str, partitions: int | None = None) -> dict:
     """Merge a day's unconsumed landing files into a new archive version.
 
     Steps: read the newest archive version (old wrapped lines unwrapped) and
     the landing files not yet consumed; keep every line that parses to a JSON
     object as a six-field record; write the merged records as a new version
-    (``partitions`` files, 1 for a single file); write the manifest of
+    (``partitions`` files; by default as many as the lines are read in); write the manifest of
     consumed files last, which makes the version current. The old version
     stays in place. Returns paths and counts, including unparsable lines.
     """
@@ -118,7 +118,7 @@ def archive_day(spark: SparkSession, root: str, day: str, run_ts: str, partition
     good = landing.parse_records(lines, keep_unparsed=False, unwrap=True)
     version = run_ts
     out = f"{root}/news_archive/day={day}/version={version}"
-    good.repartition(partitions).write.mode("errorifexists").option("ignoreNullFields", "false").json(out)
+    (good.repartition(partitions) if partitions else good).write.mode("errorifexists").option("ignoreNullFields", "false").json(out)
     rejects = f"{root}/_rejects/archive/day={day}/version={version}"
     bad.write.mode("errorifexists").json(rejects)
     manifest = seen.unionByName(land_files).distinct()
