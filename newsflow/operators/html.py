@@ -57,11 +57,13 @@ class Node:
 
     def strings(self):
         """Text nodes in document order, skipping raw script/style text."""
-        for child in self.children:
+        stack = self.children[::-1]
+        while stack:
+            child = stack.pop()
             if isinstance(child, str):
                 yield child
             elif child.tag not in RAW_TEXT_TAGS:
-                yield from child.strings()
+                stack.extend(reversed(child.children))
 
     def remove(self) -> None:
         if self.parent is not None:
@@ -74,26 +76,36 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("[document]", {}, None)
         self.open: list[Node] = [self.root]
+        self.in_text = False  # the parser hands over text around a bare "<" in parts
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         node = Node(tag, {k: (v or "") for k, v in attrs}, self.open[-1])
         self.open[-1].children.append(node)
         if tag not in VOID_TAGS:
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        self.in_text = False
         node = Node(tag, {k: (v or "") for k, v in attrs}, self.open[-1])
         self.open[-1].children.append(node)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
     def handle_data(self, data):
-        if data:
+        if self.in_text:
+            self.open[-1].children[-1] += data
+        elif data:
             self.open[-1].children.append(data)
+            self.in_text = True
 
 
 def parse_html(html: str) -> Node:
@@ -197,19 +209,7 @@ def remove_noise(container: Node, noise: tuple[str, ...]) -> None:
 
 
 def _line_pieces(node: Node) -> list[str]:
-    pieces: list[str] = []
-
-    def walk(n: Node):
-        for child in n.children:
-            if isinstance(child, str):
-                pieces.extend(child.split("\n"))
-            elif child.tag == "br":
-                pieces.append("")
-            elif child.tag not in RAW_TEXT_TAGS:
-                walk(child)
-
-    walk(node)
-    return [p.strip() for p in pieces if p.strip()]
+    return [piece.strip() for text in node.strings() for piece in text.split("\n") if piece.strip()]
 
 
 def extract(html: str | None, mode: str, containers: tuple[str, ...], noise: tuple[str, ...],

@@ -175,3 +175,12 @@ def test_publication_dates_and_feed_lag_match_python(spark, sf01):
         assert rows[source].items == len(lags)
         assert abs(rows[source].avg_lag_minutes - sum(lags) / len(lags)) < 1e-6
         assert abs(rows[source].max_lag_minutes - max(lags)) < 1e-6
+
+
+def test_bare_less_than_and_deep_pages():
+    """Made-up pages: text with a bare "<", and more unclosed paragraphs than Python can recurse into."""
+    from newsflow.operators.html import extract
+    page = "<div id='a'>3 < 5 &amp; 7<br>next<!-- x -->part</div>"
+    assert extract(page, "lines", ("#a",), (), ()) == ["3 < 5 & 7", "next", "part"]
+    deep = "<div id='a'>" + "<p>x" * 3000 + "</div>"
+    assert extract(deep, "lines", ("#a",), (), ()) == ["x"] * 3000
