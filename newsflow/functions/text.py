@@ -58,9 +58,7 @@ def to_json_text(*cols: Column) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def count_occurrences(text: Column, term: str) -> Column:
-    """Non-overlapping, left-to-right occurrences of a literal term in the text."""
-    if not term:
-        return F.lit(0)
-    removed = F.replace(text, F.lit(term), F.lit(""))
-    return ((F.length(text) - F.length(removed)) / F.lit(len(term))).cast("long")
+def count_occurrences(text: Column, term: Column) -> Column:
+    """Non-overlapping, left-to-right occurrences of a literal, non-empty term in the text."""
+    removed = F.replace(text, term, F.lit(""))
+    return ((F.length(text) - F.length(removed)) / F.length(term)).cast("long")

@@ -11,6 +11,7 @@ back where the written form is the result.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,17 +275,18 @@ def search_click_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming ingest -------------------------------------------------------------------
 
-def _run_ingest(spark: SparkSession, root: str, full: bool = True) -> ingest.IngestSinks:
+def _run_ingest(spark: SparkSession, root: str, full: bool = True,
+                model: Callable[[], object] | None = None) -> ingest.IngestSinks:
     """Run the streaming ingest over the topic table until it is drained.
 
     With ``full`` the accepted articles are enriched (keywords scored against a
-    document-frequency table frozen from the stored articles) and all sinks are
-    written; otherwise only acceptance state, rejects and counts.
+    document-frequency table frozen from the stored articles, unless a user model
+    enriches) and all sinks are written; otherwise only acceptance state, rejects and counts.
     """
     stored = _t(spark, root, "article_store")
     shared_dir(spark)
-    sinks = ingest.IngestSinks(root=run_dir(spark, "ingest"), base_store=stored, now=DEFAULT_NOW, enrich=full)
-    if full:
+    sinks = ingest.IngestSinks(root=run_dir(spark, "ingest"), base_store=stored, now=DEFAULT_NOW, enrich=full, model=model)
+    if full and model is None:
         sinks.lexicon = _t(spark, root, "category_lexicon")
         sinks.stop_terms = _t(spark, root, "stop_terms")
         corpus = enrich.truncated_text(stored.select("id", "content")).select("id", "text")
@@ -294,9 +296,9 @@ def _run_ingest(spark: SparkSession, root: str, full: bool = True) -> ingest.Ing
     return sinks
 
 
-def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The streaming ingest; returns the articles it stored."""
-    sinks = _run_ingest(spark, root)
+def ingest_messages(spark: SparkSession, root: str, model: Callable[[], object] | None = None) -> DataFrame:
+    """The streaming ingest; returns the articles it stored. ``model`` makes clients of a user model for enrichment."""
+    sinks = _run_ingest(spark, root, model=model)
     return ingest.stored_articles(spark, sinks).select(
         "url", "msg_id", "title", "writer", "write_date", "content", "category", "keywords", "embedding")
 
@@ -410,10 +412,10 @@ def embed_text(spark: SparkSession, root: str, dim: int = config.EMBEDDING_DIM)
     return enrich.embed_text(_t(spark, root, "article_store"), dim=dim)
 
 
-def enrich_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Re-enrichment of stored articles; failed articles are written as rejects."""
+def enrich_articles(spark: SparkSession, root: str, model: Callable[[], object] | None = None) -> DataFrame:
+    """Re-enrichment of stored articles, by a user model when given; failed articles are written as rejects."""
     enriched, rejects = enrich.enrich_articles(
-        _t(spark, root, "article_store"), _t(spark, root, "category_lexicon"), _t(spark, root, "stop_terms"))
+        _t(spark, root, "article_store"), _t(spark, root, "category_lexicon"), _t(spark, root, "stop_terms"), model=model)
     rejects.write.mode("errorifexists").parquet(f"{run_dir(spark, 'enrich')}/rejects")
     return enriched
 

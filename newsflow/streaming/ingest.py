@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -50,6 +51,7 @@ class IngestSinks:
     frequencies: tuple[DataFrame, DataFrame] | None = None
     now: str | None = None  # fixed update stamp; the wall clock when None
     dim: int = config.EMBEDDING_DIM
+    model: Callable[[], object] | None = None  # makes clients of a user model that enriches instead
     enrich: bool = True  # False: accept and count only (no enrichment, index or landing sinks)
 
     @property
@@ -146,7 +148,7 @@ def process_batch(batch: DataFrame, batch_id: int, sinks: IngestSinks) -> None:
     if sinks.enrich:
         enriched, failed = enrich.enrich_articles(
             numbered.select("id", "content"), sinks.lexicon, sinks.stop_terms, dim=sinks.dim,
-            frequencies=sinks.frequencies)
+            frequencies=sinks.frequencies, model=sinks.model)
         rows = numbered.join(enriched, "id")
         write(numbered.join(failed, "id").select(
             "msg_id", F.col("failed_step").alias("reason"), F.lit(None).cast("string").alias("value")),

@@ -121,6 +121,36 @@ def test_user_model_back_end(spark):
     assert rows[2].category is None
 
 
+def test_user_model_sees_each_article_once(spark, scratch):
+    class Model:
+        # Stands in for a hosted model; notes each call in a file.
+        def classify(self, text):
+            with open(f"{scratch}/calls", "a") as calls:
+                calls.write(text + "\n")
+            return "AI" if text != "bad" else None
+
+        def keywords(self, text):
+            return text
+
+        def embed(self, text):
+            return [1.0] * 4
+
+    df = spark.createDataFrame([(1, "one"), (2, "two"), (3, "bad")], "id long, content string")
+    enriched, rejects = enrich.enrich_articles(df, None, None, dim=4, model=Model)
+    assert {r.id for r in enriched.collect()} == {1, 2}
+    assert [tuple(r) for r in rejects.collect()] == [(3, "category")]
+    with open(f"{scratch}/calls") as calls:
+        assert sorted(calls.read().split()) == ["bad", "one", "two"]
+
+
+def test_large_and_empty_lexicons(spark):
+    texts = spark.createDataFrame([(1, "term7 Term7 term9999"), (2, None), (3, "nothing")], "id long, text string")
+    rows = [("AI", f"term{i}", 0.5) for i in range(10_000)] + [("보안", "term9999", 9.0), ("unknown", "nothing", 1.0)]
+    lexicon = spark.createDataFrame(rows, "label string, term string, weight double")
+    assert {r.id: r.category for r in enrich.classify_category(texts, lexicon).collect()} == {1: "보안", 2: "기타", 3: "기타"}
+    assert {r.category for r in enrich.classify_category(texts, lexicon.limit(0)).collect()} == {"기타"}
+
+
 def test_learned_model_accuracy(spark, data_dir):
     from newsflow.operators import learn
     a = jobs._t(spark, f"{data_dir}/sf0.1", "article_store")
