@@ -3,9 +3,10 @@ its result as a DataFrame.
 
 Every job takes ``(spark, root)`` where ``root`` holds one Parquet dataset per
 table, plus keyword parameters with the service's defaults. Jobs that write
-(report, archive, index, topic, article table, landing files) write under a new
-folder below the session's shared folder and return what they wrote, read
-back where the written form is the result.
+(report, archive, index, topic, article table, landing files) take the folder ``out``,
+by default a new one below the session's shared folder, and return what they wrote, read
+back where the written form is the result. Give a job the same folder again to continue
+or replace what it wrote before.
 """
 
 from __future__ import annotations
@@ -218,12 +219,13 @@ def publisher_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return audit.publisher_daily_volume(_t(spark, root, "news_messages"), _t(spark, root, "article_store"))
 
 
-def append_articles(spark: SparkSession, root: str, now: str = DEFAULT_NOW, batch_id: str = "0") -> DataFrame:
-    """Accepted articles appended to the article table with new ids."""
+def append_articles(spark: SparkSession, root: str, now: str = DEFAULT_NOW, batch_id: str = "0",
+                    out: str | None = None) -> DataFrame:
+    """Accepted articles appended to the article table with new ids; a batch that ``out`` has keeps its ids."""
     stored = _t(spark, root, "article_store")
     accepted = store.accepted_articles(_t(spark, root, "news_messages"), stored)
     base_id = stored.agg(F.max("id")).first()[0] or 0
-    written = store.append_articles(spark, accepted, f"{run_dir(spark, 'articles')}", batch_id,
+    written = store.append_articles(spark, accepted, out or run_dir(spark, "articles"), batch_id,
                                     int(base_id), now)
     return written.select("url", "id", "updated_at")
 
@@ -276,7 +278,7 @@ def search_click_feedback(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ingest -------------------------------------------------------------------
 
 def _run_ingest(spark: SparkSession, root: str, full: bool = True,
-                model: Callable[[], object] | None = None) -> ingest.IngestSinks:
+                model: Callable[[], object] | None = None, out: str | None = None) -> ingest.IngestSinks:
     """Run the streaming ingest over the topic table until it is drained.
 
     With ``full`` the accepted articles are enriched (keywords scored against a
@@ -285,7 +287,7 @@ def _run_ingest(spark: SparkSession, root: str, full: bool = True,
     """
     stored = _t(spark, root, "article_store")
     shared_dir(spark)
-    sinks = ingest.IngestSinks(root=run_dir(spark, "ingest"), base_store=stored, now=DEFAULT_NOW, enrich=full, model=model)
+    sinks = ingest.IngestSinks(root=out or run_dir(spark, "ingest"), base_store=stored, now=DEFAULT_NOW, enrich=full, model=model)
     if full and model is None:
         sinks.lexicon = _t(spark, root, "category_lexicon")
         sinks.stop_terms = _t(spark, root, "stop_terms")
@@ -296,26 +298,27 @@ def _run_ingest(spark: SparkSession, root: str, full: bool = True,
     return sinks
 
 
-def ingest_messages(spark: SparkSession, root: str, model: Callable[[], object] | None = None) -> DataFrame:
+def ingest_messages(spark: SparkSession, root: str, model: Callable[[], object] | None = None,
+                    out: str | None = None) -> DataFrame:
     """The streaming ingest; returns the articles it stored. ``model`` makes clients of a user model for enrichment."""
-    sinks = _run_ingest(spark, root, model=model)
+    sinks = _run_ingest(spark, root, model=model, out=out)
     return ingest.stored_articles(spark, sinks).select(
         "url", "msg_id", "title", "writer", "write_date", "content", "category", "keywords", "embedding")
 
 
-def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """URLs accepted by the streaming ingest with the message that won."""
-    return ingest.accepted_urls(spark, _run_ingest(spark, root, full=False))
+    return ingest.accepted_urls(spark, _run_ingest(spark, root, full=False, out=out))
 
 
-def route_rejects(spark: SparkSession, root: str) -> DataFrame:
+def route_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Messages quarantined by the streaming ingest, with reasons."""
-    return ingest.all_rejects(spark, _run_ingest(spark, root, full=False))
+    return ingest.all_rejects(spark, _run_ingest(spark, root, full=False, out=out))
 
 
-def stream_hourly_article_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_article_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running counts of accepted articles per publication day and hour."""
-    return ingest.hourly_counts(spark, _run_ingest(spark, root, full=False))
+    return ingest.hourly_counts(spark, _run_ingest(spark, root, full=False, out=out))
 
 
 # --- article table ----------------------------------------------------------------------
@@ -451,13 +454,11 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
     return landing.scan_landing(_lines(spark, root))
 
 
-def daily_report(spark: SparkSession, root: str, day: str = DEFAULT_REPORT_DAY) -> DataFrame:
-    """The day's report, written to the reports zone under the day and read back."""
+def daily_report(spark: SparkSession, root: str, day: str = DEFAULT_REPORT_DAY, out: str | None = None) -> DataFrame:
+    """The day's report, written to the reports zone in place of an earlier one of that day, and read back."""
     records = landing.scan_day(_lines(spark, root), day)
-    rep = report.daily_report(records, day)
-    out = f"{run_dir(spark, 'reports')}"
-    rep.drop("day").write.mode("errorifexists").parquet(f"{out}/day={day}")
-    return spark.read.parquet(out).select(F.col("day").cast("string").alias("day"), "section", "label", "count")
+    rep = report.daily_report(records, day).select("day", "section", "label", "count")
+    return lake.replace_dataset(rep, f"{out or run_dir(spark, 'reports')}/{day}")
 
 
 def keyword_counts(spark: SparkSession, root: str, day: str = DEFAULT_REPORT_DAY) -> DataFrame:
@@ -492,16 +493,14 @@ def hour_of(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("file_name", wd.alias("write_date"), dates.hour_of(wd).alias("hour"))
 
 
-def landing_category_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Processed records and per-category counts of all realtime files, both written."""
+def landing_category_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Processed records and per-category counts of all realtime files, both replaced."""
     lines = _lines(spark, root).where(F.col("file_name").startswith("/realtime/"))
-    records = landing.parse_records(lines, keep_unparsed=True).persist()
-    out = run_dir(spark, "processed")
-    lake.write_json(records.select("title", "content", "write_date", "category", "keywords", "url"),
-                    f"{out}/records")
-    stats = records.groupBy("category").agg(F.count(F.lit(1)).alias("count"))
-    lake.write_json(stats, f"{out}/category_stats")
-    return stats
+    out = out or run_dir(spark, "processed")
+    records = lake.replace_dataset(landing.parse_records(lines, keep_unparsed=True).select(
+        "title", "content", "write_date", "category", "keywords", "url"), f"{out}/records", "json")
+    return lake.replace_dataset(records.groupBy("category").agg(F.count(F.lit(1)).alias("count")),
+                                f"{out}/category_stats", "json")
 
 
 def merge_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -510,23 +509,26 @@ def merge_archive(spark: SparkSession, root: str) -> DataFrame:
     return recs.select("day", *landing.schemas.LANDING_FIELDS)
 
 
-def archive_day(spark: SparkSession, root: str, day: str = DEFAULT_ARCHIVE_DAY) -> DataFrame:
-    """Archive one day: the landing lines are laid out as lake files, then merged into a
-    new archive version; returns the archive as written."""
-    lake_root = run_dir(spark, "lake")
-    files = [landing.realtime_file(day), landing.archive_file(day)]
-    lake.import_lines(_lines(spark, root).where(F.col("file_name").isin(files)), lake_root)
-    result = lake.archive_day(spark, lake_root, day, lake.run_stamp())
+def archive_day(spark: SparkSession, root: str, day: str = DEFAULT_ARCHIVE_DAY, out: str | None = None) -> DataFrame:
+    """Archive one day; returns the archive as written.
+
+    ``out`` names a lake whose own landing files are archived. Without it, the day's stored
+    landing lines are laid out as a new lake first.
+    """
+    if out is None:
+        out = run_dir(spark, "lake")
+        files = [landing.realtime_file(day), landing.archive_file(day)]
+        lake.import_lines(_lines(spark, root).where(F.col("file_name").isin(files)), out)
+    result = lake.archive_day(spark, out, day, lake.run_stamp())
     log.info("archived %s", result)
     return spark.read.schema(landing.schemas.LANDING_RECORD).json(result["archive"])
 
 
-def migrate_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """Incoming JSON files loaded into their zones; invalid lines reported."""
+def migrate_landing_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Incoming JSON files loaded into their zones of the lake ``out``; invalid lines reported."""
     run_ts = lake.run_stamp()
-    loaded, rejected = lake.migrate_jsonl(_lines(spark, root), run_dir(spark, "migrate"), run_ts)
-    loaded = loaded.persist()
-    lake.write_migration(loaded, rejected, run_dir(spark, "migrate"), run_ts)
+    loaded, rejected = lake.migrate_jsonl(_lines(spark, root))
+    lake.write_migration(loaded, rejected, out or run_dir(spark, "lake"), run_ts)
     return loaded
 
 
@@ -536,11 +538,9 @@ def search_documents(spark: SparkSession, root: str) -> DataFrame:
     return search.search_documents(_t(spark, root, "article_store"))
 
 
-def reindex_all(spark: SparkSession, root: str) -> DataFrame:
-    """A new index from the whole table, written to a new folder and read back."""
-    out = f"{run_dir(spark, 'index')}/docs"
-    search.rebuilt_index(_t(spark, root, "article_store")).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+def reindex_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A new index from the whole table, which takes the place of the one in ``out``."""
+    return lake.replace_dataset(search.rebuilt_index(_t(spark, root, "article_store")), out or run_dir(spark, "index"))
 
 
 def upsert_search_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -550,15 +550,15 @@ def upsert_search_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_search_index(spark: SparkSession, root: str, now: str = DEFAULT_SYNC_NOW,
-                      lookback_minutes: int = config.SYNC_LOOKBACK_MINUTES) -> DataFrame:
-    """Incremental sync: upsert recently changed articles; the new index is written whole
-    to a new folder (the swap is a pointer change) and read back."""
+                      lookback_minutes: int = config.SYNC_LOOKBACK_MINUTES, out: str | None = None) -> DataFrame:
+    """Incremental sync: upsert recently changed articles into the index in ``out``, or into the
+    stored index where ``out`` has none; the new index is written whole, then takes the old one's place."""
+    out = out or run_dir(spark, "index")
+    stored = _t(spark, root, "index_docs")
     changed = store.changed_since(_t(spark, root, "article_store"), now, lookback_minutes)
-    new_index = search.upsert_documents(_t(spark, root, "index_docs"),
-                                        search.changes_from_articles(changed))
-    out = f"{run_dir(spark, 'index')}/docs"
-    new_index.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    index = lake.current_dataset(spark, out, stored.schema)
+    return lake.replace_dataset(search.upsert_documents(stored if index is None else index,
+                                                        search.changes_from_articles(changed)), out)
 
 
 def index_consistency_check(spark: SparkSession, root: str) -> DataFrame:

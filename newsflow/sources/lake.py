@@ -8,12 +8,16 @@ path):
 - ``manifests/day=D/version=V/``: what version V of day D consumed. A
   version is complete once its manifest exists; readers use the newest
   complete version;
-- ``<zone>/run=T/``: records loaded by the migration run T;
+- ``realtime/day=D/run=T/`` and ``news_archive/day=D/run=T/``: records loaded by the
+  migration run T, read like the other records of their zone;
 - ``_rejects/...``: lines that could not be loaded, with file names.
 
 Nothing here deletes data it did not write in the same run: archiving writes
 a new version next to the old one and marks the landing files it consumed,
 so landing readers skip them; a rerun consumes only files it has not seen.
+
+A dataset that a job replaces as a whole lies in ``data/version=V/`` folders; the newest
+version with an entry under ``versions/`` is the one that readers see.
 """
 
 from __future__ import annotations
@@ -48,21 +52,43 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], "path string, line string")
 
 
+def _newest(spark: SparkSession, folder: str) -> str | None:
+    """The newest version that has an entry in a folder, or None."""
+    versions = _read_text(spark, folder).select(F.regexp_extract("path", r"/version=([^/]+)/", 1).alias("v"))
+    return versions.where("v <> ''").agg(F.max("v")).first()[0]
+
+
 def latest_version(spark: SparkSession, root: str, day: str) -> str | None:
     """The newest complete archive version of a day, or None."""
-    manifests = _read_text(spark, f"{root}/manifests/day={day}")
-    versions = manifests.select(F.regexp_extract("path", r"/version=([^/]+)/", 1).alias("v")).where(
-        F.col("v") != "")
-    row = versions.agg(F.max("v")).first()
-    return row[0] if row and row[0] else None
+    return _newest(spark, f"{root}/manifests/day={day}")
 
 
-def consumed_files(spark: SparkSession, root: str, day: str, version: str | None) -> DataFrame:
-    """Landing files already consumed by a day's archive (``path``)."""
-    if version is None:
-        return spark.createDataFrame([], "path string")
-    m = _read_text(spark, f"{root}/manifests/day={day}/version={version}")
-    return m.select(F.col("line").alias("path")).where(F.col("path") != "")
+def consumed_files(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Files (``path``) that are already part of the newest archive version of their day."""
+    entries = _read_text(spark, f"{root}/manifests" + (f"/day={day}" if day else "")).select(
+        F.regexp_extract("path", r"/day=([^/]+)/", 1).alias("day"),
+        F.regexp_extract("path", r"/version=([^/]+)/", 1).alias("version"), F.col("line").alias("path"))
+    newest = entries.groupBy("day").agg(F.max("version").alias("version"))
+    return entries.join(newest, ["day", "version"], "left_semi").where("path <> ''").select("path").distinct()
+
+
+def replace_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a dataset whole as a new version, then make it the current one; returns it as written.
+
+    Readers see the old version until the new one is complete. Old versions stay.
+    """
+    version = run_stamp()
+    out = f"{path}/data/version={version}"
+    df.write.mode("errorifexists").format(fmt).options(**({"ignoreNullFields": "false"} if fmt == "json" else {})).save(out)
+    df.sparkSession.range(1).select(F.lit(version).alias("value")).coalesce(1).write.mode("errorifexists").text(
+        f"{path}/versions/version={version}")
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(out)
+
+
+def current_dataset(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame | None:
+    """The current version of a dataset written by :func:`replace_dataset`, or None before the first."""
+    version = _newest(spark, f"{path}/versions")
+    return spark.read.schema(schema).format(fmt).load(f"{path}/data/version={version}") if version else None
 
 
 def append_daily(records: DataFrame, root: str) -> None:
@@ -77,16 +103,18 @@ def read_realtime(spark: SparkSession, root: str, day: str | None = None) -> Dat
     lines = _read_text(spark, base)
     day_col = F.regexp_extract("path", r"/day=(\d{4}-\d{2}-\d{2})/", 1)
     lines = lines.withColumn("file_name", F.concat(F.lit("/realtime/news_"), day_col, F.lit(".json")))
-    return lines
+    return lines.join(consumed_files(spark, root, day), "path", "left_anti")
 
 
 def read_archive(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Lines of a day's newest complete archive version as ``(file_name, line)``."""
+    """A day's archived lines as ``(file_name, line, path)``: its newest complete version and
+    migrated records that are not yet part of it."""
     version = latest_version(spark, root, day)
-    if version is None:
-        return spark.createDataFrame([], "file_name string, line string")
-    lines = _read_text(spark, f"{root}/news_archive/day={day}/version={version}")
-    return lines.select(F.lit(landing.archive_file(day)).alias("file_name"), "line")
+    lines = _read_text(spark, f"{root}/news_archive/day={day}/run=*").join(
+        consumed_files(spark, root, day), "path", "left_anti")
+    if version is not None:
+        lines = lines.unionByName(_read_text(spark, f"{root}/news_archive/day={day}/version={version}"))
+    return lines.select(F.lit(landing.archive_file(day)).alias("file_name"), "line", "path")
 
 
 def merge_archive(existing: DataFrame, day_records: DataFrame) -> DataFrame:
@@ -106,12 +134,12 @@ def archive_day(spark: SparkSession, root: str, day: str, run_ts: str, partition
     stays in place. Returns paths and counts, including unparsable lines.
     """
     root = root.rstrip("/")
-    prev = latest_version(spark, root, day)
-    seen = consumed_files(spark, root, day, prev)
-    land = read_realtime(spark, root, day).join(seen, "path", "left_anti")
+    seen = consumed_files(spark, root, day)
+    land = read_realtime(spark, root, day)
     land_files = land.select("path").distinct()
     archive_lines = read_archive(spark, root, day)
-    lines = archive_lines.unionByName(land.select("file_name", "line"))
+    migrated_files = archive_lines.where(F.col("path").contains("/run=")).select("path")
+    lines = archive_lines.unionByName(land).select("file_name", "line")
     nonblank = lines.where(~landing.is_blank(F.col("line")))
     parsed = J.computed_once(nonblank.withColumn("_obj", landing.record_object(F.col("line"), F.col("file_name"))))
     bad = parsed.where(F.col("_obj").isNull()).select("file_name", "line")
@@ -121,15 +149,16 @@ def archive_day(spark: SparkSession, root: str, day: str, run_ts: str, partition
     (good.repartition(partitions) if partitions else good).write.mode("errorifexists").option("ignoreNullFields", "false").json(out)
     rejects = f"{root}/_rejects/archive/day={day}/version={version}"
     bad.write.mode("errorifexists").json(rejects)
-    manifest = seen.unionByName(land_files).distinct()
+    manifest = seen.unionByName(land_files).unionByName(migrated_files).distinct()
     manifest.select(F.col("path").alias("value")).coalesce(1).write.mode("errorifexists").text(
         f"{root}/manifests/day={day}/version={version}")
     return {"archive": out, "rejects": rejects, "version": version,
-            "consumed": land_files.count(), "unparsable": spark.read.json(rejects).count()
+            "consumed": spark.read.text(f"{root}/manifests/day={day}/version={version}").where("value <> ''").count(),
+            "unparsable": spark.read.json(rejects).count()
             if _list_files(spark, rejects).limit(1).count() else 0}
 
 
-def migrate_jsonl(lines: DataFrame, root: str, run_ts: str) -> tuple[DataFrame, DataFrame]:
+def migrate_jsonl(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Load waiting ``*.json`` files of the incoming folders into their zones.
 
     ``lines`` holds ``(file_name, line)``. Lines are trimmed; blank ones are
@@ -149,9 +178,17 @@ def migrate_jsonl(lines: DataFrame, root: str, run_ts: str) -> tuple[DataFrame,
 
 
 def write_migration(loaded: DataFrame, rejected: DataFrame, root: str, run_ts: str) -> None:
-    """Write migrated records under ``<zone>/run=<run_ts>`` and rejects with file names."""
-    (loaded.write.mode("errorifexists").partitionBy("zone").option("ignoreNullFields", "false")
-     .json(f"{root}/migrated/run={run_ts}"))
+    """Add migrated records to their zones, where that zone's readers find them, and report rejects.
+
+    A record's day is the one in its file's name, else that of its write date, else ``undated``.
+    """
+    named = F.regexp_replace(F.regexp_extract("file_name", r"/news_(\d{8})[^/]*$", 1), r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
+    dated = F.regexp_extract(F.coalesce("write_date", F.lit("")), r"^\d{4}-\d{2}-\d{2}", 0)
+    days = F.coalesce(F.nullif(named, F.lit("")), F.nullif(dated, F.lit("")), F.lit("undated"))
+    for zone, folder in (("realtime", "realtime"), ("archive", "news_archive")):
+        (loaded.where(F.col("zone") == zone)
+         .select(*schemas.LANDING_FIELDS, days.alias("day"), F.lit(run_ts).alias("run"))
+         .write.mode("append").partitionBy("day", "run").option("ignoreNullFields", "false").json(f"{root}/{folder}"))
     rejected.write.mode("errorifexists").json(f"{root}/_rejects/migration/run={run_ts}")
 
 
@@ -161,11 +198,6 @@ def scan_json(spark: SparkSession, path: str, whole_file: bool = False) -> DataF
     return spark.read.option("multiLine", str(whole_file).lower()).json(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write a JSON dataset to a new folder (each run names its own)."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-
-
 def run_stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%fZ")
 

@@ -104,6 +104,7 @@ def test_archive_rerun_and_late_record(spark, scratch):
     assert first["unparsable"] == 1
     rows = spark.read.json(first["archive"]).collect()
     assert sorted(r.url for r in rows) == ["u0", "u1"] and "hour" not in rows[0].asDict()
+    assert lake.read_realtime(spark, root).count() == 0
     again = lake.archive_day(spark, root, "2025-05-05", "v2")
     assert sorted(r.url for r in spark.read.json(again["archive"]).collect()) == ["u0", "u1"]
     late = spark.createDataFrame([("/realtime/news_2025-05-05.json", json.dumps({**rec, "url": "u2"}))],
@@ -122,10 +123,15 @@ def test_migration_keeps_every_valid_line(spark, scratch):
         ("/incoming/news_archive/news_20250517_13.json", '{"title": 5}'),
         ("/incoming/realtime/notes_01.txt", '{"title": "skip"}'),
     ], "file_name string, line string")
-    loaded, rejected = lake.migrate_jsonl(lines, scratch, "r1")
+    loaded, rejected = lake.migrate_jsonl(lines)
     got = sorted((r.zone, r.title) for r in loaded.collect())
     assert got == [("archive", None), ("realtime", "a"), ("realtime", "a")]
     assert [r.line for r in rejected.collect()] == ["not json"]
+    lake.write_migration(loaded, rejected, scratch, "r1")
+    assert lake.read_realtime(spark, scratch, "2025-05-19").count() == 2
+    assert lake.read_archive(spark, scratch, "2025-05-17").count() == 1
+    for version in ("v1", "v2"):
+        assert spark.read.json(lake.archive_day(spark, scratch, "2025-05-17", version)["archive"]).count() == 1
 
 
 def test_scan_json_reads_lines_and_whole_files(spark, scratch):
@@ -142,3 +148,17 @@ def test_file_message_stream_has_the_topic_schema(spark, sf01):
     from newsflow.sources.tables import message_stream, table_path
     stream = message_stream(spark, fmt="parquet", path=table_path(sf01, "news_messages")[:-1] + "[t]")
     assert stream.isStreaming and stream.columns == ["msg_id", "topic_partition", "msg_offset", "received_at", "value"]
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_jobs_run_twice_on_one_folder(spark, sf01, scratch):
+    for job in (jobs.append_articles, jobs.daily_report, jobs.landing_category_stats, jobs.reindex_all,
+                jobs.sync_search_index, jobs.stream_dedupe):
+        out = f"{scratch}/{job.__name__}"
+        first = _rows(job(spark, sf01, out=out))
+        assert first and _rows(job(spark, sf01, out=out)) == first, job.__name__
+    index = lake.current_dataset(spark, f"{scratch}/reindex_all", jobs.search_documents(spark, sf01).schema)
+    assert index.count() == jobs.scan_articles(spark, sf01).count()
