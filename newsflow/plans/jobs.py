@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow import config
@@ -43,12 +43,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # --- feeds and pages ------------------------------------------------------------------
 
-def feed_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Items of the stored RSS fetches; documents that do not parse are counted and logged."""
-    parsed = feeds.parse_documents(_t(spark, root, "feed_docs")).persist()
-    bad = parsed.where(~F.col("well_formed")).count()
-    log.info("feed documents that do not parse: %d", bad)
-    return parsed.where(F.col("well_formed") & F.col("pos").isNotNull()).select(
+def feed_entries(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
+    """Items of the stored RSS fetches. While they are read, ``observation`` counts as ``malformed``
+    the documents that do not parse."""
+    parsed = feeds.parse_documents(_t(spark, root, "feed_docs")).observe(
+        observation or Observation("feed documents"), F.count_if(~F.col("well_formed")).alias("malformed"))
+    return parsed.where(F.col("pos").isNotNull()).select(
         "feed_id", "pos", "source", "link", "title", "author", "published")
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import xml.etree.ElementTree as ET
 
 import duckdb
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from newsflow.config import CIRCUITNEWS, ECONHERALD, TECHDAILY
@@ -37,6 +38,17 @@ def test_feed_entries_and_malformed(spark):
     assert [r.feed_id for r in feeds.malformed_documents(docs).collect()] == [2]
 
 
+def test_unusual_feed_documents(spark, scratch):
+    # Made-up documents: trailing content, a second root, no items, nothing at all, a comment at the end.
+    texts = [FEED + "junk", FEED + "<x/>", "<rss><channel/></rss>", "", None, FEED + "\n<!-- end -->\n", "<rss/>"]
+    docs = spark.createDataFrame([(i, "s", "p", None, x) for i, x in enumerate(texts)], FEED_DOCS)
+    assert {r.feed_id for r in feeds.malformed_documents(docs).collect()} == {0, 1, 3, 4}
+    docs.write.parquet(f"{scratch}/feed_docs.parquet")
+    seen = Observation("test")
+    assert [r.feed_id for r in jobs.feed_entries(spark, scratch, seen).collect()] == [5, 5, 5]
+    assert seen.get == {"malformed": 4}
+
+
 def test_feed_entries_match_elementtree_on_tables(spark, sf01):
     got = {(r.feed_id, r.pos): (r.link, r.title, r.author, r.published)
            for r in jobs.feed_entries(spark, sf01).collect()}
