@@ -8,10 +8,11 @@ reports are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.dates import hour_of
+from newsflow.functions.json_fields import computed_once
 
 
 def keyword_counts(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -52,30 +53,25 @@ def hourly_counts(records: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("hour")))
 
 
-def article_count(records: DataFrame) -> DataFrame:
-    return records.agg(F.count(F.lit(1)).alias("count"))
-
-
 def daily_report(records: DataFrame, day: str, k: int = 10) -> DataFrame:
     """The day's report as one table ``(day, section, label, count)``.
 
-    Sections: total (label null), keyword (top k), category and hour. The day's
-    records are scanned once for all four sections.
+    Sections: total (label null), keyword (top k), category and hour. Every record is
+    spelled out as the cells it counts in, so one scan and one grouping serve all sections.
     """
-    day_col = F.lit(day)
-    total = article_count(records).select(
-        day_col.alias("day"), F.lit("total").alias("section"),
-        F.lit(None).cast("string").alias("label"), "count")
-    keywords = top_keywords(records, k).select(
-        day_col.alias("day"), F.lit("keyword").alias("section"),
-        F.col("keyword").alias("label"), "count")
-    categories = (records.groupBy("category").agg(F.count(F.lit(1)).alias("count"))
-                  .select(day_col.alias("day"), F.lit("category").alias("section"),
-                          F.col("category").alias("label"), "count"))
-    hours = (records.groupBy(hour_of(F.col("write_date")).alias("label"))
-             .agg(F.count(F.lit(1)).alias("count"))
-             .select(day_col.alias("day"), F.lit("hour").alias("section"), "label", "count"))
-    return total.unionByName(keywords).unionByName(categories).unionByName(hours)
+    def cell(section: str, label: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), label.cast("string").alias("label"))
+
+    cells = F.concat(
+        F.array(cell("total", F.lit(None)), cell("category", F.col("category")), cell("hour", hour_of(F.col("write_date")))),
+        F.coalesce(F.transform(F.filter("keywords", lambda w: w.isNotNull()), lambda w: cell("keyword", w)), F.array()))
+    counts = computed_once(records.select(F.inline(cells)).groupBy("section", "label").agg(F.count(F.lit(1)).alias("count")))
+    section = F.col("section")
+    total = counts.where(section == "total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count")).select(
+        F.lit("total").alias("section"), F.lit(None).cast("string").alias("label"), "count")
+    top = counts.where(section == "keyword").orderBy(F.desc("count"), F.asc("label")).limit(k)
+    return total.unionByName(top).unionByName(counts.where(section.isin("category", "hour"))).select(
+        F.lit(day).alias("day"), "section", "label", "count")
 
 
 def keyword_trend(records: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """The rows worked out once and kept in the shared folder, for jobs that both write and return them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # --- feeds and pages ------------------------------------------------------------------
 
 def feed_entries(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
@@ -125,7 +131,7 @@ def build_messages(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> Da
 def collect_feed_messages(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """The hourly collection job: feeds and pages to messages, published to a text topic folder."""
     entries = feeds.feed_entries(_t(spark, root, "feed_docs"))
-    messages = collect.collect_articles(entries, _t(spark, root, "article_pages"), now).persist()
+    messages = _kept(collect.collect_articles(entries, _t(spark, root, "article_pages"), now))
     collect.publish_messages(messages, f"{run_dir(spark, 'collect')}/topic")
     return messages
 
@@ -234,7 +240,7 @@ def route_late_articles(spark: SparkSession, root: str) -> DataFrame:
     """Accepted articles with landing and received days; landing records appended by landing day."""
     messages = _t(spark, root, "news_messages")
     stored = _t(spark, root, "article_store")
-    acc = store.accepted_articles(messages, stored).persist()
+    acc = _kept(store.accepted_articles(messages, stored))
     recs = acc.select(
         "title", dates.landing_form(F.col("write_date")).alias("write_date"),
         F.coalesce("category", F.lit(config.OTHER_LABEL)).alias("category"), "content",
@@ -377,7 +383,7 @@ def store_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def append_daily(spark: SparkSession, root: str) -> DataFrame:
     """Every stored article appended to the landing file of its publication day."""
-    recs = store.landing_records(_t(spark, root, "article_store")).persist()
+    recs = _kept(store.landing_records(_t(spark, root, "article_store")))
     lake.append_daily(recs, run_dir(spark, "landing"))
     return recs.drop("day")
 
@@ -527,7 +533,7 @@ def archive_day(spark: SparkSession, root: str, day: str = DEFAULT_ARCHIVE_DAY,
 def migrate_landing_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Incoming JSON files loaded into their zones of the lake ``out``; invalid lines reported."""
     run_ts = lake.run_stamp()
-    loaded, rejected = lake.migrate_jsonl(_lines(spark, root))
+    loaded, rejected = map(_kept, lake.migrate_jsonl(_lines(spark, root)))
     lake.write_migration(loaded, rejected, out or run_dir(spark, "lake"), run_ts)
     return loaded
 
