@@ -1,23 +1,24 @@
 """Benchmark decontamination: passages of benchmark items in training documents.
 
-Item-sized windows of the documents and the items themselves get a SimHash each. Two
-fingerprints within the radius agree in at least one of ``radius + 1`` bit blocks, so a join
-on the blocks misses none of them; an exact weighted similarity of word shingles decides.
-A window that has no shingle of an item cannot be similar to it, so windows are only laid
-where document and item share one, aligned at it. Everything is a DataFrame operation.
+Item-sized windows of the documents are compared with the items by an exact weighted
+similarity of word shingles. A window that has no shingle of an item cannot be similar to
+it, so windows are only laid where document and item share one: aligned at it, and moved
+from there as far as the similarity allows. Nor can one be similar that has none of the
+item's rarest shingles, taken until the others weigh too little to reach the similarity
+alone: a join on these finds the pairs to compare and misses none. Everything is a
+DataFrame operation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BITS = 64
 #: Shingles of benchmark items up to which they are sent to every task.
 BROADCAST_SHINGLES = 1_000_000
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8, radius: int = 11,
+def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Every document that holds a passage like a benchmark item: ``doc_id, item_id, similarity, first_word, n_words``.
 
@@ -30,25 +31,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     items = (items.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("item_words"))
              .filter(F.size("item_words") >= shingle).distinct())
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null and text is not null")
-    marks = items.select("item_id", F.size("item_words").alias("n_words"),
-                         F.posexplode(_shingle_keys(F.col("item_words"), shingle)).alias("at", "key"))
+    marks = (items.withColumn("slack", _slack(F.col("item_words"), shingle, similarity))
+             .select("item_id", F.size("item_words").alias("n_words"), "slack",
+                     F.posexplode(_shingle_keys(F.col("item_words"), shingle)).alias("at", "key")))
     small = marks.count() <= BROADCAST_SHINGLES
     fit = F.broadcast if small else (lambda df: df)
     # A passage repeated in many documents gives one row for each document and window.
     starts = (docs.select("doc_id", F.posexplode(_shingle_keys(_words(F.col("text")), shingle)).alias("place", "key"))
-              .join(fit(marks), "key")
-              .select("doc_id", "n_words", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("first_word")).distinct())
-    places = starts.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("places"))
+              .join(fit(marks), "key").select("doc_id", "n_words", "slack", (F.col("place") - F.col("at")).alias("start")).distinct())
+    places = (starts.select("doc_id", "n_words", F.explode(F.sequence(F.col("start") - F.col("slack"), F.col("start") + F.col("slack"))).alias("start"))
+              .groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest("start", F.lit(0)).alias("first_word"), "n_words")).alias("places")))
     windows = (docs.join(places, "doc_id").select("doc_id", F.explode(F.array(_words(F.col("text")))).alias("words"), "places")
                .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
                    p["first_word"].alias("first_word"), p["n_words"].alias("n_words"),
                    F.slice("words", p["first_word"] + 1, p["n_words"]).alias("words")))).alias("w"))
-               .select("doc_id", "w.*").withColumn("same", F.xxhash64("words")))
+               .select("doc_id", "w.*").filter(F.size("words") > 0).withColumn("same", F.xxhash64("words")))
     texts = windows.groupBy("same").agg(F.first("words").alias("words"))
-    blocks = radius + 1
-    left = texts.withColumn("mark", simhash(F.col("words"))).withColumn("block", F.explode(_bit_blocks(F.col("mark"), blocks)))
-    right = items.withColumn("item_mark", simhash(F.col("item_words"))).withColumn("block", F.explode(_bit_blocks(F.col("item_mark"), blocks)))
-    near = (left.join(fit(right), "block").filter(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= radius)
+    near = (texts.withColumn("shingle", F.explode(_shingles(F.col("words"), shingle)))
+            .join(fit(_telling_shingles(items, shingle, similarity)), "shingle")
             .select("same", "item_id", "words", "item_words").distinct())
     alike = (near.select("same", "item_id", _similarity(F.col("words"), F.col("item_words"), shingle).alias("similarity"))
              .filter(F.col("similarity") >= similarity))
@@ -63,23 +63,27 @@ def benchmark_leaks(spark, sf_dir: str) -> DataFrame:
     return find_leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
-def simhash(words: Column) -> Column:
-    """64 bits of which each is the majority among the hashes of the words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    bits = F.sequence(F.lit(0), F.lit(BITS - 1))
+def _slack(words: Column, length: int, similarity: float) -> Column:
+    """How many shingles an item can lose at one end and still reach the similarity."""
+    sizes = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))),
+                        lambda i: F.char_length(F.array_join(F.slice(words, i, length), " ")))
 
-    def bit(i: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("getbit", h, i).cast("int"))
-        return F.when(ones * 2 > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
+    def losable(sizes: Column) -> Column:
+        kept = F.aggregate(sizes, F.lit(0), lambda n, s: n + s) * (1 - similarity)
+        return F.aggregate(sizes, F.struct(F.lit(0).alias("n"), kept.alias("left")), lambda a, s: F.struct(
+            (a["n"] + F.when(a["left"] >= s, 1).otherwise(0)).alias("n"), (a["left"] - s).alias("left")), lambda a: a["n"])
 
-    return F.aggregate(F.transform(bits, bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    return _with(sizes, lambda s: F.greatest(losable(s), losable(F.reverse(s))))
 
 
-def _bit_blocks(mark: Column, blocks: int) -> Column:
-    """The fingerprint cut into blocks of bits, each with its number."""
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    return F.array(*[F.struct(F.lit(i).alias("number"), F.shiftrightunsigned(mark, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)).alias("bits"))
-                     for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]))])
+def _telling_shingles(items: DataFrame, length: int, similarity: float) -> DataFrame:
+    """Each item's rarest shingles, of which every text of the required similarity has at least one."""
+    found = items.select("item_id", "item_words", F.explode(_shingles(F.col("item_words"), length)).alias("shingle"))
+    holders = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    item = Window.partitionBy("item_id", "item_words")
+    rest = F.sum(F.char_length("shingle")).over(item.orderBy(F.desc("holders"), "shingle").rowsBetween(Window.unboundedPreceding, 0))
+    return (found.join(holders, "shingle").withColumn("share", rest / F.sum(F.char_length("shingle")).over(item))
+            .filter(F.col("share") >= similarity).select("shingle", "item_id", "item_words"))
 
 
 def _words(text: Column) -> Column:
@@ -98,14 +102,16 @@ def _with(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _shingles(words: Column, length: int) -> Column:
+    """The distinct runs of ``length`` words; fewer words are one run."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))),
+                                        lambda i: F.array_join(F.slice(words, i, length), " ")))
+
+
 def _similarity(a: Column, b: Column, length: int) -> Column:
     """Weight of common distinct shingles over that of all; a shingle weighs its characters."""
-    def shingles(words: Column) -> Column:
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))),
-                                            lambda i: F.array_join(F.slice(words, i, length), " ")))
-
     def weight(found: Column) -> Column:
         return F.aggregate(found, F.lit(0), lambda n, s: n + F.char_length(s))
 
-    return _with(F.struct(shingles(a).alias("a"), shingles(b).alias("b")),
+    return _with(F.struct(_shingles(a, length).alias("a"), _shingles(b, length).alias("b")),
                  lambda s: weight(F.array_intersect(s["a"], s["b"])) / weight(F.array_union(s["a"], s["b"])))

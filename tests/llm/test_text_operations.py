@@ -129,6 +129,34 @@ def test_leaks_are_found_at_any_place_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(6)} | {(14, 5), (10, 0)}
 
 
+def test_every_edited_passage_of_the_required_similarity_is_found(spark):
+    """Compared with the exact similarity of every item-sized window of every document."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(1, 10)))
+    items = [[word() for _ in range(rng.randrange(15, 45))] for _ in range(150)]
+
+    def shingles(words):
+        return {" ".join(words[i: i + 5]) for i in range(max(1, len(words) - 4))}
+
+    def likeness(a, b):
+        return sum(map(len, a & b)) / sum(map(len, a | b))
+
+    rows, expected = [], set()
+    for number, item in enumerate(items):
+        for edit in range(12):  # made-up edits: words replaced at an end or inside, left out, or put in
+            text, n = item.copy(), 1 + edit // 4
+            at = [0, len(item) - n, rng.randrange(len(item) - n), rng.randrange(len(item) - n)][edit % 4]
+            text[at: at + (n if edit % 4 < 3 else rng.randrange(2))] = [word() for _ in range(rng.randrange(2) if edit % 4 == 3 else n)]
+            text = [word() for _ in range(rng.randrange(9))] + text + [word() for _ in range(rng.randrange(9))]
+            rows.append((len(rows), " ".join(text)))
+            if max(likeness(shingles(item), shingles(text[i: i + len(item)])) for i in range(len(text))) >= 0.8:
+                expected.add((len(rows) - 1, number))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert len(expected) > 900 and found == expected, f"{len(expected - found)} of {len(expected)} missed, {len(found - expected)} too many"
+
+
 def test_languages_of_held_out_texts(spark, sf01):
     known = spark.read.parquet(f"{sf01}/documents.parquet")
     model = learn_languages(known.filter("doc_id % 4 <> 2"))
