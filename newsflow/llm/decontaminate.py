@@ -11,11 +11,15 @@ DataFrame operation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Shingles of benchmark items up to which they are sent to every task.
 BROADCAST_SHINGLES = 1_000_000
+#: Thai, Lao, Burmese, Khmer, kana and Han characters, as ranges: script classes are many times slower.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8,
@@ -23,22 +27,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     """Every document that holds a passage like a benchmark item: ``doc_id, item_id, similarity, first_word, n_words``.
 
     One row for each document and item, with the best window. Words are runs of letters and
-    digits, lower-cased. The similarity is the weight of common shingles of ``shingle`` words
-    over the weight of all, where long words weigh more. Null texts hold nothing, items shorter
-    than a shingle are too common to tell and are left out, and rows of equal id count as one
-    document; documents without an id are not searched.
+    digits, lower-cased; in scripts without spaces every character is a word. The similarity is
+    the weight of common shingles of ``shingle`` words over the weight of all, where long words
+    weigh more. An item shorter than a shingle is one shingle, found wherever its words stand in
+    a row. Null texts hold nothing, and rows of equal id count as one document; documents without
+    an id are not searched.
     """
     items = (items.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("item_words"))
-             .filter(F.size("item_words") >= shingle).distinct())
+             .filter(F.size("item_words") > 0).distinct())
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null and text is not null")
-    marks = (items.withColumn("slack", _slack(F.col("item_words"), shingle, similarity))
-             .select("item_id", F.size("item_words").alias("n_words"), "slack",
-                     F.posexplode(_shingle_keys(F.col("item_words"), shingle)).alias("at", "key")))
-    small = marks.count() <= BROADCAST_SHINGLES
-    fit = F.broadcast if small else (lambda df: df)
+    items = items.withColumn("run", F.least(F.size("item_words"), F.lit(shingle)))
+    runs = {r["run"]: r["n"] for r in items.groupBy("run").agg(F.sum(F.size("item_words") - F.col("run") + 1).alias("n")).collect()}
+    fit = F.broadcast if sum(runs.values()) <= BROADCAST_SHINGLES else (lambda df: df)
+
+    def shared(run: int) -> DataFrame:
+        """Where a document has a run of words of an item: the item's length and where it would start."""
+        marks = (items.filter(F.col("run") == run).withColumn("slack", _slack(F.col("item_words"), shingle, similarity))
+                 .select(F.size("item_words").alias("n_words"), "slack", F.posexplode(_shingle_keys(F.col("item_words"), run)).alias("at", "key")))
+        return (docs.select("doc_id", F.posexplode(_shingle_keys(_words(F.col("text")), run)).alias("place", "key"))
+                .join(fit(marks), "key").select("doc_id", "n_words", "slack", (F.col("place") - F.col("at")).alias("start")))
+
     # A passage repeated in many documents gives one row for each document and window.
-    starts = (docs.select("doc_id", F.posexplode(_shingle_keys(_words(F.col("text")), shingle)).alias("place", "key"))
-              .join(fit(marks), "key").select("doc_id", "n_words", "slack", (F.col("place") - F.col("at")).alias("start")).distinct())
+    starts = reduce(DataFrame.union, map(shared, sorted(runs) or [shingle])).distinct()
     places = (starts.select("doc_id", "n_words", F.explode(F.sequence(F.col("start") - F.col("slack"), F.col("start") + F.col("slack"))).alias("start"))
               .groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest("start", F.lit(0)).alias("first_word"), "n_words")).alias("places")))
     windows = (docs.join(places, "doc_id").select("doc_id", F.explode(F.array(_words(F.col("text")))).alias("words"), "places")
@@ -87,7 +97,8 @@ def _telling_shingles(items: DataFrame, length: int, similarity: float) -> DataF
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingle_keys(words: Column, length: int) -> Column:

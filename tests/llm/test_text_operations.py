@@ -121,12 +121,13 @@ def test_differing_branches_locate_the_edit(spark):
 def test_leaks_are_found_at_any_place_and_clean_texts_left(spark):
     rng = random.Random(2)
     some = lambda n: " ".join(f"v{rng.randrange(900)}" for _ in range(n))
-    items = [(i, some(20 + 5 * i)) for i in range(6)] + [(7, None), (8, "too short")]
+    items = [(i, some(20 + 5 * i)) for i in range(6)] + [(7, None), (8, "too short"), (9, "北京是哪个国家的首都？")]
     edited = items[5][1].rsplit(" ", 1)[0] + " other"
     rows = [(i, f"{some(i)} {items[i][1].upper()}! {some(9)}") for i in range(6)] + [
-        (10, some(300)), (11, None), (12, ""), (13, "too short"), (14, edited), (10, items[0][1]), (None, items[0][1])]
+        (10, some(300)), (11, None), (12, ""), (13, "too short"), (14, edited), (10, items[0][1]), (None, items[0][1]),
+        (15, "short, too"), (16, "请问，北京是哪个国家的首都？谢谢"), (17, "not too short")]
     found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(6)} | {(14, 5), (10, 0)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(6)} | {(14, 5), (10, 0), (13, 8), (17, 8), (16, 9)}
 
 
 def test_every_edited_passage_of_the_required_similarity_is_found(spark):
