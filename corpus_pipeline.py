@@ -24,9 +24,13 @@ LEAST_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and those that no learned language explains better than all others together.
 
-    Where a document has no language yet, the predicted one is filled in.
+    Where a document has no language yet, the predicted one is filled in. If no document has
+    one, there is nothing to learn from, and only texts without letters go.
     """
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model["languages"]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return (found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 

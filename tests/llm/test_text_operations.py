@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from newsflow.llm.components import connected_components
 from newsflow.llm.decontaminate import find_leaks
 from newsflow.llm.fingerprints import compare_texts, fingerprint_documents
@@ -168,6 +169,12 @@ def test_languages_of_held_out_texts(spark, sf01):
     assert learn_languages(known.limit(0))["languages"] == []
 
 
+def test_texts_with_letters_stay_where_no_language_is_known(spark):
+    rows = [(1, "a clean text", None), (2, "12 + 3", None), (3, None, None), (4, "чистый текст", None)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert kept.columns == ["doc_id", "text", "lang"] and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_token_counts_and_packed_ids_match_the_tokenizer(spark, docs, nothing):
     from tokenizers import Tokenizer
 
