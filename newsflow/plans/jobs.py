@@ -283,48 +283,54 @@ def search_click_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming ingest -------------------------------------------------------------------
 
-def _run_ingest(spark: SparkSession, root: str, full: bool = True,
-                model: Callable[[], object] | None = None, out: str | None = None) -> ingest.IngestSinks:
-    """Run the streaming ingest over the topic table until it is drained.
+def _ingest_sinks(spark: SparkSession, root: str, out: str | None, **settings) -> ingest.IngestSinks:
+    """Sinks in ``out`` of an ingest that follows on the stored articles."""
+    shared_dir(spark)
+    return ingest.IngestSinks(root=out or run_dir(spark, "ingest"), base_store=_t(spark, root, "article_store"), now=DEFAULT_NOW, **settings)
+
+
+def _topic(spark: SparkSession, root: str) -> DataFrame:
+    return stream_table(spark, root, "news_messages")
+
+
+def ingest_messages(spark: SparkSession, root: str, model: Callable[[], object] | None = None,
+                    out: str | None = None) -> DataFrame:
+    """The streaming ingest, run until the topic is drained; returns the articles it stored.
 
-    With ``full`` the accepted articles are enriched (keywords scored against a
-    document-frequency table frozen from the stored articles, unless a user model
-    enriches) and all sinks are written; otherwise only acceptance state, rejects and counts.
+    ``model`` makes clients of a user model for enrichment. Without it, keywords are scored
+    against a document-frequency table frozen from the stored articles.
     """
-    stored = _t(spark, root, "article_store")
-    shared_dir(spark)
-    sinks = ingest.IngestSinks(root=out or run_dir(spark, "ingest"), base_store=stored, now=DEFAULT_NOW, enrich=full, model=model)
-    if full and model is None:
+    sinks = _ingest_sinks(spark, root, out, model=model)
+    if model is None:
         sinks.lexicon = _t(spark, root, "category_lexicon")
         sinks.stop_terms = _t(spark, root, "stop_terms")
-        corpus = enrich.truncated_text(stored.select("id", "content")).select("id", "text")
+        corpus = enrich.truncated_text(sinks.base_store.select("id", "content")).select("id", "text")
         freqs = enrich.document_frequencies(corpus, sinks.stop_terms)
         sinks.frequencies = (freqs[0].checkpoint(eager=True), freqs[1].checkpoint(eager=True))
-    ingest.run_ingest(stream_table(spark, root, "news_messages"), sinks)
-    return sinks
-
-
-def ingest_messages(spark: SparkSession, root: str, model: Callable[[], object] | None = None,
-                    out: str | None = None) -> DataFrame:
-    """The streaming ingest; returns the articles it stored. ``model`` makes clients of a user model for enrichment."""
-    sinks = _run_ingest(spark, root, model=model, out=out)
+    ingest.run_ingest(_topic(spark, root), sinks)
     return ingest.stored_articles(spark, sinks).select(
         "url", "msg_id", "title", "writer", "write_date", "content", "category", "keywords", "embedding")
 
 
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """URLs accepted by the streaming ingest with the message that won."""
-    return ingest.accepted_urls(spark, _run_ingest(spark, root, full=False, out=out))
+    sinks = _ingest_sinks(spark, root, out, enrich=False)
+    ingest.ingest_articles(_topic(spark, root), sinks)
+    return ingest.accepted_urls(spark, sinks)
 
 
 def route_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Messages quarantined by the streaming ingest, with reasons."""
-    return ingest.all_rejects(spark, _run_ingest(spark, root, full=False, out=out))
+    sinks = _ingest_sinks(spark, root, out)
+    ingest.quarantine_rejects(_topic(spark, root), sinks)
+    return ingest.all_rejects(spark, sinks)
 
 
 def stream_hourly_article_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running counts of accepted articles per publication day and hour."""
-    return ingest.hourly_counts(spark, _run_ingest(spark, root, full=False, out=out))
+    sinks = _ingest_sinks(spark, root, out, enrich=False)
+    ingest.ingest_articles(_topic(spark, root), sinks)
+    return ingest.hourly_counts(spark, sinks)
 
 
 # --- article table ----------------------------------------------------------------------

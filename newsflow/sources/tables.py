@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from newsflow import schemas
 
+# What a micro-batch takes at most from files or from a Kafka topic.
+BATCH_BYTES = 4 << 30
+BATCH_MESSAGES = 1_000_000
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -21,31 +25,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read a stored table as an unbounded stream of its files, with a fixed schema.
 
-    The glob form lets the file source treat a single dataset file as a folder.
+    A batch takes files up to ``batch_bytes``, at least one. The glob form lets the file
+    source treat a single dataset file as a folder.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name)[:-1] + "[t]")
+    return (spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(table_path(root, name)[:-1] + "[t]"))
 
 
 def message_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
-                   path: str | None = None) -> DataFrame:
+                   path: str | None = None, batch_messages: int = BATCH_MESSAGES, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The topic as a stream with the stored topic table's columns.
 
     ``fmt="kafka"`` reads a Kafka topic (``options`` carry the servers and the
-    subscription) and maps partition, offset and broker time onto
-    ``topic_partition``, ``msg_offset`` and ``received_at``; ``msg_id`` is the
-    partition in the high bits and the offset in the low bits, so it is unique
-    and increases in arrival order within a partition. Any other format reads
-    files with the fixed schema from ``path``.
+    subscription), for which Spark keeps an offset per partition and takes at most
+    ``batch_messages`` into a batch, shared out over the partitions. Any other format reads
+    files with the fixed schema from ``path``, up to ``batch_bytes`` a batch. A backlog of
+    any size is therefore worked off in batches that fit the cluster.
+    """
+    reader = spark.readStream.format(fmt)
+    if fmt == "kafka":
+        return topic_columns(reader.options(**{"maxOffsetsPerTrigger": batch_messages, **(options or {})}).load())
+    return reader.schema(schemas.NEWS_MESSAGES).options(**{"maxBytesPerTrigger": batch_bytes, **(options or {})}).load(path)
+
+
+def topic_columns(raw: DataFrame) -> DataFrame:
+    """Kafka's columns as those of the stored topic table.
+
+    ``msg_id`` has the partition in the high bits and the offset in the low bits, so it is
+    unique and increases in arrival order within a partition.
     """
-    if fmt != "kafka":
-        return spark.readStream.schema(schemas.NEWS_MESSAGES).format(fmt).load(path)
-    raw = spark.readStream.format("kafka").options(**(options or {})).load()
     return raw.select(
         ((F.col("partition").cast("long") * (1 << 40)) + F.col("offset")).alias("msg_id"),
         F.col("partition").alias("topic_partition"),

@@ -4,12 +4,14 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from newsflow.plans import jobs
 from newsflow.schemas import NEWS_MESSAGES
 from newsflow.session import run_dir
 from newsflow.sources import lake
+from newsflow.sources.tables import message_stream, topic_columns
 from newsflow.streaming import ingest
 
 
@@ -20,74 +22,116 @@ def _msg(i, url, received, partition=0):
     return (i, partition, i, received, value)
 
 
+class Topic:
+    """A topic folder whose files become one batch each, and its ingest."""
+
+    def __init__(self, spark, **settings):
+        self.spark, self.folder = spark, run_dir(spark, "test-topic")
+        self.sinks = ingest.IngestSinks(root=run_dir(spark, "test-ingest"), now="2025-06-01 00:00:00", **settings)
+
+    def send(self, *rows):
+        self.spark.createDataFrame(rows, NEWS_MESSAGES).coalesce(1).write.mode("append").parquet(self.folder)
+
+    def drain(self):
+        return ingest.run_ingest(message_stream(self.spark, "parquet", path=self.folder, batch_bytes=1), self.sinks)
+
+
 def test_replayed_batch_adds_nothing_and_batches_do_not_matter(spark, sf01):
     stored = jobs._t(spark, sf01, "article_store")
     rows = [_msg(1, "https://n.example/a", dt.datetime(2025, 5, 3, 11)),
             _msg(2, "https://n.example/b", dt.datetime(2025, 5, 3, 12)),
             _msg(3, "https://n.example/a", dt.datetime(2025, 5, 3, 13)),
+            _msg(5, stored.first().url, dt.datetime(2025, 5, 3, 13)),
             (4, 0, 4, dt.datetime(2025, 5, 3, 14), "{broken")]
-    first, second = (spark.createDataFrame(rows[:2], NEWS_MESSAGES),
-                     spark.createDataFrame(rows[2:], NEWS_MESSAGES))
-    sinks = ingest.IngestSinks(root=run_dir(spark, "test-ingest"), base_store=stored, enrich=False,
-                               now="2025-06-01 00:00:00")
-    ingest.process_batch(first, 0, sinks)
-    ingest.process_batch(second, 1, sinks)
-    ingest.process_batch(second, 1, sinks)  # a replay after a restart
-    got = sorted((r.url, r.msg_id) for r in ingest.accepted_urls(spark, sinks).collect())
+    topic = Topic(spark, base_store=stored, enrich=False)
+    topic.send(*rows[:2])
+    topic.send(*rows[2:])
+    assert [q.lastProgress["batchId"] for q in topic.drain()] == [1, 1]  # one file a batch
+    topic.drain()  # a restart without new messages
+    got = sorted((r.url, r.msg_id) for r in ingest.accepted_urls(spark, topic.sinks).collect())
     assert got == [("https://n.example/a", 1), ("https://n.example/b", 2)]
-    ids = [r.id for r in ingest.stored_articles(spark, sinks).collect()]
-    assert len(ids) == len(set(ids)) == 2
-    assert [(r.msg_id, r.reason) for r in ingest.all_rejects(spark, sinks).collect()] == [(4, "bad_json")]
-    counts = [(r.day, r.hour, r.articles) for r in ingest.hourly_counts(spark, sinks).collect()]
+    ids = [r.id for r in ingest.stored_articles(spark, topic.sinks).collect()]
+    assert len(ids) == len(set(ids)) == 2 and min(ids) > stored.agg(F.max("id")).first()[0]
+    assert [(r.msg_id, r.reason) for r in ingest.all_rejects(spark, topic.sinks).collect()] == [(4, "bad_json")]
+    counts = [(r.day, r.hour, r.articles) for r in ingest.hourly_counts(spark, topic.sinks).collect()]
     assert counts == [(dt.date(2025, 5, 3), 10, 2)]
 
-    single = ingest.IngestSinks(root=run_dir(spark, "test-ingest"), base_store=stored, enrich=False,
-                                now="2025-06-01 00:00:00")
-    ingest.process_batch(spark.createDataFrame(rows, NEWS_MESSAGES), 0, single)
-    assert sorted((r.url, r.msg_id) for r in ingest.accepted_urls(spark, single).collect()) == got
+    single = Topic(spark, base_store=stored, enrich=False)
+    single.send(*rows)
+    single.drain()
+    assert sorted((r.url, r.msg_id) for r in ingest.accepted_urls(spark, single.sinks).collect()) == got
 
 
 def test_crash_and_batch_order_do_not_matter(spark, sf01, monkeypatch):
     """The message that arrived first comes in the second batch, whose first run dies before its commit."""
-    stored = jobs._t(spark, sf01, "article_store")
-    late = spark.createDataFrame([_msg(2, "https://n.example/a", dt.datetime(2025, 5, 3, 12)),
-                                  _msg(3, "https://n.example/b", dt.datetime(2025, 5, 3, 13))], NEWS_MESSAGES)
-    early = spark.createDataFrame([_msg(1, "https://n.example/a", dt.datetime(2025, 5, 3, 11)),
-                                   (4, 0, 4, dt.datetime(2025, 5, 3, 14), "{broken")], NEWS_MESSAGES)
-    sinks = ingest.IngestSinks(root=run_dir(spark, "test-ingest"), base_store=stored, enrich=False,
-                               now="2025-06-01 00:00:00")
-    ingest.process_batch(late, 0, sinks)
-    before = {r.url: r.id for r in ingest.stored_articles(spark, sinks).collect()}
+    topic = Topic(spark, base_store=jobs._t(spark, sf01, "article_store"), enrich=False)
+    topic.send(_msg(2, "https://n.example/a", dt.datetime(2025, 5, 3, 12)), _msg(3, "https://n.example/b", dt.datetime(2025, 5, 3, 13)))
+    topic.drain()
+    before = {r.url: r.id for r in ingest.stored_articles(spark, topic.sinks).collect()}
+    topic.send(_msg(1, "https://n.example/a", dt.datetime(2025, 5, 3, 11)), (4, 0, 4, dt.datetime(2025, 5, 3, 14), "{broken"))
     with monkeypatch.context() as patched:
-        patched.setattr(ingest, "hourly_counts", lambda *_: 1 / 0)  # after rejects and articles are written
-        with pytest.raises(ZeroDivisionError):
-            ingest.process_batch(early, 1, sinks)
-    assert {r.url: r.msg_id for r in ingest.stored_articles(spark, sinks).collect()}["https://n.example/a"] == 2
-    assert ingest.all_rejects(spark, sinks).count() == 0
-    ingest.process_batch(early, 1, sinks)
-    rows = ingest.stored_articles(spark, sinks).collect()
+        patched.setattr(ingest, "hourly_counts", lambda *_: 1 / 0)  # after the articles are written
+        with pytest.raises(StreamingQueryException):
+            topic.drain()
+    assert {r.url: r.msg_id for r in ingest.stored_articles(spark, topic.sinks).collect()}["https://n.example/a"] == 2
+    assert ingest.all_rejects(spark, topic.sinks).count() == 0
+    topic.drain()
+    rows = ingest.stored_articles(spark, topic.sinks).collect()
     assert {r.url: r.msg_id for r in rows} == {"https://n.example/a": 1, "https://n.example/b": 3}
     assert {r.url: r.id for r in rows} == before
-    assert ingest.all_rejects(spark, sinks).count() == 1
-    assert [r.articles for r in ingest.hourly_counts(spark, sinks).collect()] == [2]
+    assert ingest.all_rejects(spark, topic.sinks).count() == 1
+    assert [r.articles for r in ingest.hourly_counts(spark, topic.sinks).collect()] == [2]
 
 
 def test_full_ingest_feeds_every_sink(spark, sf01):
-    stored = jobs._t(spark, sf01, "article_store")
-    sinks = ingest.IngestSinks(root=run_dir(spark, "test-ingest"), base_store=stored,
-                               lexicon=jobs._t(spark, sf01, "category_lexicon"),
-                               stop_terms=jobs._t(spark, sf01, "stop_terms"), now="2025-06-01 00:00:00")
-    df = spark.createDataFrame([_msg(1, "https://n.example/a", dt.datetime(2025, 5, 9, 11))], NEWS_MESSAGES)
-    ingest.process_batch(df, 0, sinks)
-    ingest.process_batch(df, 0, sinks)
-    art = ingest.stored_articles(spark, sinks).collect()
+    topic = Topic(spark, base_store=jobs._t(spark, sf01, "article_store"), lexicon=jobs._t(spark, sf01, "category_lexicon"),
+                  stop_terms=jobs._t(spark, sf01, "stop_terms"))
+    topic.send(_msg(1, "https://n.example/a", dt.datetime(2025, 5, 9, 11)))
+    topic.drain()
+    topic.drain()
+    art = ingest.stored_articles(spark, topic.sinks).collect()
     assert len(art) == 1 and art[0].category is not None and len(art[0].embedding) == 1536
-    index = ingest.search_index(spark, sinks, jobs._t(spark, sf01, "index_docs"))
+    index = ingest.search_index(spark, topic.sinks, jobs._t(spark, sf01, "index_docs"))
     assert index.where(F.col("doc_key") == "https://n.example/a").count() == 1
-    landing = ingest.landing_records(spark, sinks)
+    landing = ingest.landing_records(spark, topic.sinks)
     assert landing.count() == 1 and landing.first().day.isoformat() == "2025-05-03"
 
 
+def test_user_model_gets_the_next_message_where_it_fails(spark, scratch):
+    class Model:
+        # Stands in for a hosted model; notes each call in a file and fails on the first two texts.
+        def classify(self, text):
+            with open(f"{scratch}/calls", "a") as calls:
+                calls.write(text.split()[-1] + "\n")
+            if text.split()[-1] in "12":
+                raise TimeoutError
+            return " AI\n"
+
+        def keywords(self, text):
+            return "x, ,y"
+
+        def embed(self, text):
+            return [1.0] * 4
+
+    topic = Topic(spark, model=Model, dim=4)
+    for first in (1, 4):
+        topic.send(*[_msg(i, "https://n.example/a", dt.datetime(2025, 5, 3, i)) for i in range(first, first + 3)])
+    topic.drain()
+    article = ingest.stored_articles(spark, topic.sinks).first()
+    assert (article.msg_id, article.category, article.keywords, article.embedding) == (3, "AI", ["x", "y"], [1.0] * 4)
+    assert sorted(map(tuple, ingest.failed_enrichments(spark, topic.sinks).collect())) == [(1, "category"), (2, "category")]
+    with open(f"{scratch}/calls") as calls:
+        assert calls.read().split() == ["1", "2", "3"]
+
+
+def test_kafka_columns(spark):
+    raw = spark.createDataFrame([(None, bytearray("가".encode()), 3, 7, dt.datetime(2025, 5, 3, 11))],
+                                "key binary, value binary, partition int, offset long, timestamp timestamp")
+    row = topic_columns(raw).first()
+    assert (row.msg_id, row.topic_partition, row.msg_offset, row.value) == (3 * 2**40 + 7, 3, 7, "가")
+    assert topic_columns(raw).schema.names == [f.name for f in spark.createDataFrame([], NEWS_MESSAGES).schema]
+
+
 def test_archive_rerun_and_late_record(spark, scratch):
     # Made-up landing and archive lines for the test.
     rec = {"title": "t", "write_date": "2025-05-05 10:00:00", "category": "AI", "content": "c",
