@@ -11,17 +11,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.llm.storage import stored
 from newsflow.llm.tokens import Values
 from newsflow.llm.wordmemo import WordMemo
-from newsflow.llm.words import slices, text_bytes
+from newsflow.llm.words import give_back, slices, text_bytes
 from newsflow.session import ship_package, spread
 
-#: Bounds of what is learned from: texts of each language, languages, and the most frequent words kept.
+#: Bounds of what is learned from: texts of each language, languages, and words kept, as many for each language.
 SAMPLE_TEXTS, LANGUAGES, WORDS = 4_000, 200, 100_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
@@ -33,8 +33,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """Word and n-gram scores by language, from rows with a text and a language.
 
     Learns from at most about ``sample_texts`` whole texts of each language, chosen by a hash
-    of the text, and keeps the ``words`` most frequent words and twice as many n-grams of them:
-    the model's size has a bound.
+    of the text, and keeps ``words`` words and twice as many n-grams of them, the most frequent
+    of every language in equal numbers: the model's size has a bound, and a small language
+    keeps its share beside large ones.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         "text is not null and lang is not null")
@@ -45,14 +46,14 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_texts / sizes[lang]))])
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000)
     by_language = [F.sum(F.when(F.col("lang") == lang, F.col("count")).otherwise(0)).cast("double") for lang in languages]
-    counted = stored(sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("key"))
-                     .groupBy("key", "lang").count().groupBy("key").agg(F.array(*by_language).alias("counts"), F.sum("count").alias("n"))
-                     .orderBy(F.desc("n"), "key").limit(words), "language-words")
+    counted = stored(_frequent(sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("key"))
+                     .groupBy("key", "lang").count().groupBy("key").agg(F.array(*by_language).alias("counts")),
+                               words // len(languages)), "language-words")
     # Roots of the counts, so that a few very frequent words don't stand for the whole language.
     roots = [F.sum(F.sqrt(F.get("counts", i))) for i in range(len(languages))]
-    grams = (counted.select("counts", F.explode(_grams(F.concat(F.lit(" "), "key", F.lit(" ")))).alias("key"))
-             .groupBy("key").agg(F.array(*roots).alias("counts"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").orderBy(F.desc("n"), "key").limit(2 * words))
+    grams = _frequent(counted.select("counts", F.explode(_grams(F.concat(F.lit(" "), "key", F.lit(" ")))).alias("key"))
+                      .groupBy("key").agg(F.array(*roots).alias("counts"), F.count(F.lit(1)).alias("n")).filter("n > 1"),
+                      2 * words // len(languages))
     return {"languages": languages, "words": _scores(counted), "grams": _scores(grams)}
 
 
@@ -72,6 +73,8 @@ def identify_languages(docs: DataFrame, model: dict, text_col: str = "text") ->
             best, score = scorer.of(batch.column(text_col))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(score, pa.float64())],
                                              names=[*batch.schema.names, "lang_pred", "score"])
+        del scorer
+        give_back()
 
     return spread(docs).mapInArrow(predicted, T.StructType(docs.schema.fields + [
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
@@ -92,6 +95,14 @@ def _grams(marked: Column) -> Column:
         F.sequence(F.lit(1), F.char_length(marked) - n + 1), lambda at: F.substring(marked, at, n))))
 
 
+def _frequent(counted: DataFrame, each: int) -> DataFrame:
+    """The keys that are among the ``each`` most frequent of some language."""
+    ranks = Window.partitionBy("lang").orderBy(F.desc("count"), "key")
+    ranked = (counted.select("key", F.posexplode("counts").alias("lang", "count")).filter("count > 0")
+              .withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= each))
+    return counted.join(ranked.select("key").distinct(), "key", "left_semi")
+
+
 def _scores(counted: DataFrame) -> tuple[list[str], np.ndarray]:
     """The keys, and for each its log frequency in every language less the mean over the languages."""
     found = counted.select("key", "counts").toArrow().combine_chunks()
@@ -106,7 +117,8 @@ def _scores(counted: DataFrame) -> tuple[list[str], np.ndarray]:
 class _Scorer:
     def __init__(self, model: dict):
         self.languages = model["languages"]
-        self.known, self.grams = (dict(zip(*model[part])) for part in ("words", "grams"))
+        self.tables = model["words"][1], model["grams"][1]
+        self.known, self.grams = (dict(zip(model[part][0], range(len(model[part][0])))) for part in ("words", "grams"))
         self.none = np.zeros(max(1, len(self.languages)), np.float32)
         self.values = [Values(np.float32) for _ in self.none]
         self.memo = WordMemo(self._learn, lambda n: [v.cut(n) for v in self.values], 1_000_000)
@@ -117,15 +129,15 @@ class _Scorer:
             values.add(column)
 
     def _word(self, word: str) -> np.ndarray:
-        score = self.known.get(word)
-        if score is not None:
-            return score
+        number = self.known.get(word)
+        if number is not None:
+            return self.tables[0][number]
         marked, total = f" {word} ", self.none
         for at in range(len(marked) - 1):
             for n in range(min(LONGEST_GRAM, len(marked) - at), 0, -1):
                 gram = self.grams.get(marked[at: at + n])
                 if gram is not None:
-                    total = total + gram
+                    total = total + self.tables[1][gram]
                     break
         return total / (len(marked) - 1)
 

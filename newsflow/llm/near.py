@@ -69,8 +69,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     def sets(part: pa.Table, answers: pa.Table) -> pa.Table:
         return _live_sets(part, answers, shingle, percent, buckets)
 
-    counted = groups.applyInArrow(offers, _LISTS).groupBy("bucket").applyInArrow(_holders, _LISTS)
-    found = stored(groups.cogroup(counted.groupBy("block")).applyInArrow(sets, _SETS), "shingle-sets")
+    counted = groups.applyInArrow(W.frugal(offers), _LISTS).groupBy("bucket").applyInArrow(_holders, _LISTS)
+    found = stored(groups.cogroup(counted.groupBy("block")).applyInArrow(W.frugal(sets), _SETS), "shingle-sets")
 
     same = ["n", "low", "high"]
     unique = stored(found.filter("live and id is not null").groupBy(*same).agg(

@@ -73,10 +73,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
         return found.without(part.select(own), local | _answer_bits(answers, 2)[order] if len(order) else local)
 
     groups = dealt.groupBy(block)
-    first = groups.applyInArrow(anchors, _LISTS).groupBy("bucket").applyInArrow(_shared_anchors, _ANSWERS)
-    second = (groups.cogroup(first.groupBy("block")).applyInArrow(windows, _LISTS)
+    first = groups.applyInArrow(W.frugal(anchors), _LISTS).groupBy("bucket").applyInArrow(_shared_anchors, _ANSWERS)
+    second = (groups.cogroup(first.groupBy("block")).applyInArrow(W.frugal(windows), _LISTS)
               .groupBy("bucket").applyInArrow(_earlier_windows, _ANSWERS))
-    return groups.cogroup(first.union(second).groupBy("block")).applyInArrow(cut, result)
+    return groups.cogroup(first.union(second).groupBy("block")).applyInArrow(W.frugal(cut), result)
 
 
 _LISTS_ARROW = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("marks", pa.binary())])

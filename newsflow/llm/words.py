@@ -6,6 +6,8 @@ vertical tab, form feed and carriage return. All arithmetic is modulo 2**64.
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -92,7 +94,32 @@ def run_starts(first_word: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     return first_word[text] + np.arange(len(text)) - before, text
 
 
-def slices(column: pa.ChunkedArray | pa.Array, limit: int = 2 << 20):
+def give_back() -> None:
+    """Returns freed memory to the system, which workers of later stages otherwise go on holding."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def frugal(work):
+    """A function of one group, or of a pair of groups, that gives its memory back when it is done."""
+    def done(table):
+        try:
+            return work(table)
+        finally:
+            give_back()
+
+    def both_done(first, second):
+        try:
+            return work(first, second)
+        finally:
+            give_back()
+
+    return done if work.__code__.co_argcount == 1 else both_done
+
+
+def slices(column: pa.ChunkedArray | pa.Array, limit: int = 1 << 19):
     """Consecutive parts of a text column of about ``limit`` bytes, to bound temporary memory: (first row, part)."""
     parts = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     row = 0

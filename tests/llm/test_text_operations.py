@@ -216,3 +216,12 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, nothing):
     largest = max(sum(r.size for r in found if (r.text_crc32, r.size) == key) for key in of_text)
     assert max(sizes) - min(sizes) <= largest
     assert assign_shards(nothing, 4).count() == 0
+
+
+def test_small_language_beside_large_ones(spark):
+    """Made-up words: one language has thousands of frequent words, the other few and rare ones."""
+    large = [(" ".join(f"b{chr(97 + i % 26)}{chr(97 + j % 26)}{chr(97 + (i * j) % 26)}" for j in range(60)), "large") for i in range(400)]
+    small = [("zop zup zyp", "small"), ("zup zep zop", "small")]
+    model = learn_languages(spark.createDataFrame(large + small, "text string, lang string"), words=40)
+    found = identify_languages(spark.createDataFrame([("zop zep",), ("zupp",), ("baab bcde",)], "text string"), model)
+    assert {r.text: r.lang_pred for r in found.collect()} == {"zop zep": "small", "zupp": "small", "baab bcde": "large"}
