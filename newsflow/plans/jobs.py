@@ -22,7 +22,7 @@ from newsflow.config import CIRCUITNEWS, ECONHERALD, TECHDAILY
 from newsflow.functions import dates
 from newsflow.functions import json_fields as J
 from newsflow.functions import text as text_fns
-from newsflow.operators import audit, collect, enrich, learn, monitor, report, search, similarity, store, validate
+from newsflow.operators import audit, collect, enrich, learn, monitor, report, search, similarity, store, topics, validate
 from newsflow.operators.html import extract_paragraphs
 from newsflow.session import run_dir, shared_dir
 from newsflow.sources import feeds, lake, landing
@@ -450,6 +450,16 @@ def learned_category_model(spark: SparkSession, root: str) -> DataFrame:
     return predictions
 
 
+def discover_topics(spark: SparkSession, root: str, k: int = 20, out: str | None = None) -> DataFrame:
+    """Strongest of ``k`` themes of each article; saves the model and the terms of each theme in ``out``."""
+    out = out or run_dir(spark, "topics")
+    articles = topics.with_terms(_t(spark, root, "article_store").select("id", "title", "content"), _t(spark, root, "stop_terms"))
+    model = topics.learn_topics(articles, k)
+    model.save(f"{out}/models/{lake.run_stamp()}")
+    lake.replace_dataset(topics.topic_terms(model), f"{out}/terms")
+    return topics.assign_topics(model, articles)
+
+
 # --- landing and archive ----------------------------------------------------------------
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
