@@ -36,12 +36,14 @@ def learn_topics(articles: DataFrame, k: int = 20, seed: int = 7) -> PipelineMod
 
     An article counts a term once: what a theme is about shows in which terms occur together,
     not in how often one article repeats them. Terms in more than a third of the articles tell
-    no themes apart, and a term counts from its second article on; without any such term
-    there is nothing to learn, and Spark raises an error.
+    no themes apart. In a table of a hundred articles or more a term counts from its second
+    article on. Without any term there is nothing to learn, and Spark raises an error.
     """
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, minDF=2.0, maxDF=0.34, binary=True).fit(articles)
+    total = articles.count()
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, binary=True,
+                              minDF=2.0 if total >= 100 else 1.0, maxDF=max(float(total // 3), 2.0)).fit(articles)
     counted = counter.transform(articles).select("features").persist()
-    share = min(0.1, ARTICLES_A_PASS / max(counted.count(), 1))
+    share = min(0.1, ARTICLES_A_PASS / max(total, 1))
     topics = LDA(k=k, maxIter=PASSES, optimizer="online", subsamplingRate=share, seed=seed, learningOffset=10.0,
                  docConcentration=[FEW], topicConcentration=FEW, optimizeDocConcentration=False).fit(counted)
     counted.unpersist()
