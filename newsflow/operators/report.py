@@ -53,19 +53,23 @@ def hourly_counts(records: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("hour")))
 
 
+def _section_cells() -> Column:
+    """The cells of a daily report that a record counts in: total, category, hour and each keyword."""
+    def cell(section: str, label: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), label.cast("string").alias("label"))
+
+    return F.concat(
+        F.array(cell("total", F.lit(None)), cell("category", F.col("category")), cell("hour", hour_of(F.col("write_date")))),
+        F.coalesce(F.transform(F.filter("keywords", lambda w: w.isNotNull()), lambda w: cell("keyword", w)), F.array()))
+
+
 def daily_report(records: DataFrame, day: str, k: int = 10) -> DataFrame:
     """The day's report as one table ``(day, section, label, count)``.
 
     Sections: total (label null), keyword (top k), category and hour. Every record is
     spelled out as the cells it counts in, so one scan and one grouping serve all sections.
     """
-    def cell(section: str, label: Column) -> Column:
-        return F.struct(F.lit(section).alias("section"), label.cast("string").alias("label"))
-
-    cells = F.concat(
-        F.array(cell("total", F.lit(None)), cell("category", F.col("category")), cell("hour", hour_of(F.col("write_date")))),
-        F.coalesce(F.transform(F.filter("keywords", lambda w: w.isNotNull()), lambda w: cell("keyword", w)), F.array()))
-    counts = computed_once(records.select(F.inline(cells)).groupBy("section", "label").agg(F.count(F.lit(1)).alias("count")))
+    counts = computed_once(records.select(F.inline(_section_cells())).groupBy("section", "label").agg(F.count(F.lit(1)).alias("count")))
     section = F.col("section")
     total = counts.where(section == "total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count")).select(
         F.lit("total").alias("section"), F.lit(None).cast("string").alias("label"), "count")
@@ -74,6 +78,14 @@ def daily_report(records: DataFrame, day: str, k: int = 10) -> DataFrame:
         F.lit(day).alias("day"), "section", "label", "count")
 
 
+def daily_reports(records: DataFrame, k: int = 10) -> DataFrame:
+    """The daily reports of all days in ``records`` (which need ``day``), worked out together."""
+    counts = records.select("day", F.inline(_section_cells())).groupBy("day", "section", "label").agg(F.count(F.lit(1)).alias("count"))
+    keywords = counts.where(F.col("section") == "keyword").withColumn(
+        "_r", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("count"), F.asc("label")))).where(F.col("_r") <= k).drop("_r")
+    return counts.where(F.col("section") != "keyword").unionByName(keywords)
+
+
 def keyword_trend(records: DataFrame) -> DataFrame:
     """Keyword occurrences per day (records need ``day`` and ``keywords``)."""
     return keyword_counts(records, by=("day",))

@@ -25,7 +25,7 @@ from newsflow.functions import text as text_fns
 from newsflow.operators import audit, collect, enrich, learn, monitor, report, search, similarity, store, topics, validate
 from newsflow.operators.html import extract_paragraphs
 from newsflow.session import run_dir, shared_dir
-from newsflow.sources import feeds, lake, landing
+from newsflow.sources import closing, feeds, lake, landing
 from newsflow.sources.tables import read_table, stream_table
 from newsflow.streaming import ingest
 
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_REPORT_DAY = "2025-05-14"
 DEFAULT_ARCHIVE_DAY = "2025-05-05"
+DEFAULT_CUTOFF = "2025-05-21"
 DEFAULT_NOW = "2025-06-01 00:00:00"
 DEFAULT_SYNC_NOW = "2025-05-12 12:00:00"
 
@@ -546,6 +547,18 @@ def archive_day(spark: SparkSession, root: str, day: str = DEFAULT_ARCHIVE_DAY,
     return spark.read.schema(landing.schemas.LANDING_RECORD).json(result["archive"])
 
 
+def close_lake_days(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF, out: str | None = None) -> DataFrame:
+    """Take in waiting files, report and archive every day before ``cutoff``; returns what each zone and day then holds.
+
+    ``out`` names a lake to bring up to date. Without it, the stored lines are laid out as a new lake first.
+    """
+    if out is None:
+        out = run_dir(spark, "lake")
+        lake.import_lines(_lines(spark, root), out)
+    closing.close_days(spark, out, cutoff, lake.run_stamp())
+    return closing.zone_counts(spark, out)
+
+
 def migrate_landing_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Incoming JSON files loaded into their zones of the lake ``out``; invalid lines reported."""
     run_ts = lake.run_stamp()

@@ -59,6 +59,7 @@ def _unwrapped(line: str, file_name: str) -> str:
     return f"CASE WHEN {wrapped} THEN json_extract_string({guarded}, '$.value') ELSE {line} END"
 
 
+_HOUR_FILE = r"^/incoming/(realtime|news_archive)/news_(\d{8})_\d{2}\.json$"
 _DAY_FILE = r"^/(realtime|news_archive)/news_(\d{4}-\d{2}-\d{2})\.json$"
 
 
@@ -296,6 +297,21 @@ _REQ_FILTER = """(r.category IS NULL OR a.category = r.category)
   AND (r.date_from IS NULL OR CAST(a.write_date AS DATE) >= r.date_from)
   AND (r.date_to IS NULL OR CAST(a.write_date AS DATE) <= r.date_to)"""
 
+CLOSE_LAKE_DAYS_SQL = f"""
+WITH waiting AS (
+  SELECT regexp_extract(file_name, '{_HOUR_FILE}', 1) AS folder,
+         strptime(regexp_extract(file_name, '{_HOUR_FILE}', 2), '%Y%m%d') AS day, line
+  FROM landing_lines WHERE regexp_matches(file_name, '{_HOUR_FILE}')),
+lines AS (
+  SELECT regexp_extract(file_name, '{_DAY_FILE}', 1) AS folder,
+         CAST(regexp_extract(file_name, '{_DAY_FILE}', 2) AS DATE) AS day, line
+  FROM landing_lines WHERE regexp_matches(file_name, '{_DAY_FILE}')
+  UNION ALL SELECT folder, CAST(day AS DATE), line FROM waiting),
+records AS (SELECT folder, day, {_unwrapped('line', "'/' || folder || '/'")} AS j FROM lines WHERE NOT {_blank('line')})
+SELECT CASE WHEN folder = 'news_archive' OR day < DATE '2025-05-21' THEN 'archive' ELSE 'realtime' END AS zone, day,
+       count(*) AS records, count(DISTINCT {_str_field('j', 'url')}) AS urls
+FROM records WHERE {_is_object('j')} GROUP BY 1, 2"""
+
 SEARCH_ARTICLES_SQL = f"""
 WITH d AS (SELECT id, category, write_date,
                   regexp_extract_all(lower(concat_ws(' ', coalesce(title, ''), coalesce(content, ''))), '{_TERM}') AS t
@@ -403,6 +419,7 @@ ORACLE_SQL: dict[str, str] = {
     "keyword_trend": KEYWORD_TREND_SQL,
     "merge_archive": MERGE_ARCHIVE_SQL,
     "archive_day": ARCHIVE_DAY_SQL,
+    "close_lake_days": CLOSE_LAKE_DAYS_SQL,
     "day_hour_counts": DAY_HOUR_COUNTS_SQL,
     "hour_of": HOUR_OF_SQL,
     "migrate_landing_files": MIGRATE_LANDING_FILES_SQL,

@@ -8,8 +8,11 @@ path):
 - ``manifests/day=D/version=V/``: what version V of day D consumed. A
   version is complete once its manifest exists; readers use the newest
   complete version;
-- ``realtime/day=D/run=T/`` and ``news_archive/day=D/run=T/``: records loaded by the
-  migration run T, read like the other records of their zone;
+- ``realtime/day=D/run=T/`` and ``news_archive/day=D/run=T/``: records that the run T
+  moved there, be it a migration or the closing of finished days;
+- ``runs/run=T/``: the files that run T moved records from. This one file completes the
+  run for all its days: before it exists readers skip the run's records, from then on
+  they skip the files it names;
 - ``_rejects/...``: lines that could not be loaded, with file names.
 
 Nothing here deletes data it did not write in the same run: archiving writes
@@ -25,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow import schemas
@@ -44,7 +47,8 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], "path string")
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all files below a folder as ``(path, line)``; none when it doesn't exist."""
     try:
         return spark.read.option("recursiveFileLookup", "true").text(path).select(
             F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
@@ -54,7 +58,7 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def _newest(spark: SparkSession, folder: str) -> str | None:
     """The newest version that has an entry in a folder, or None."""
-    versions = _read_text(spark, folder).select(F.regexp_extract("path", r"/version=([^/]+)/", 1).alias("v"))
+    versions = read_files(spark, folder).select(F.regexp_extract("path", r"/version=([^/]+)/", 1).alias("v"))
     return versions.where("v <> ''").agg(F.max("v")).first()[0]
 
 
@@ -63,13 +67,50 @@ def latest_version(spark: SparkSession, root: str, day: str) -> str | None:
     return _newest(spark, f"{root}/manifests/day={day}")
 
 
+def _run_entries(spark: SparkSession, root: str) -> DataFrame:
+    """``(run, path)``: the complete runs with the files that they moved records from."""
+    return read_files(spark, f"{root}/runs").select(_path_part("run").alias("run"), F.col("line").alias("path"))
+
+
+def complete_runs(spark: SparkSession, root: str) -> DataFrame:
+    return _run_entries(spark, root).select("run").distinct()
+
+
+def _path_part(name: str) -> Column:
+    """The value of a partition folder in a file's path, empty where it has none."""
+    return F.regexp_extract("path", f"/{name}=([^/]+)/", 1)
+
+
+def _of_complete_runs(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """The lines without those that an unfinished run wrote."""
+    runs = complete_runs(spark, root).unionByName(spark.range(1).select(F.lit("").alias("run")))
+    return lines.withColumn("run", _path_part("run")).join(runs, "run", "left_semi").drop("run")
+
+
+def complete_run(sources: DataFrame, root: str, run_ts: str) -> None:
+    """Make a run's records visible and hide the files (``path``) that they came from, in one step."""
+    spark = sources.sparkSession
+    entry = sources.select(F.col("path").alias("value")).distinct().unionByName(spark.range(1).select(F.lit("").alias("value")))
+    entry.coalesce(1).write.mode("errorifexists").text(f"{root}/runs/run={run_ts}")
+
+
 def consumed_files(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Files (``path``) that are already part of the newest archive version of their day."""
-    entries = _read_text(spark, f"{root}/manifests" + (f"/day={day}" if day else "")).select(
-        F.regexp_extract("path", r"/day=([^/]+)/", 1).alias("day"),
-        F.regexp_extract("path", r"/version=([^/]+)/", 1).alias("version"), F.col("line").alias("path"))
+    """Files (``path``) whose records are already elsewhere: in the newest archive version of their
+    day, or where a complete run moved them."""
+    moved = _run_entries(spark, root).where("path <> ''").select("path")
+    return _archived_files(spark, root, day).unionByName(moved).distinct()
+
+
+def _newest_manifests(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """``(day, version, path)``: what the newest complete archive version of each day consumed."""
+    entries = read_files(spark, f"{root}/manifests" + (f"/day={day}" if day else "")).select(
+        _path_part("day").alias("day"), _path_part("version").alias("version"), F.col("line").alias("path"))
     newest = entries.groupBy("day").agg(F.max("version").alias("version"))
-    return entries.join(newest, ["day", "version"], "left_semi").where("path <> ''").select("path").distinct()
+    return entries.join(newest, ["day", "version"], "left_semi")
+
+
+def _archived_files(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    return _newest_manifests(spark, root, day).where("path <> ''").select("path").distinct()
 
 
 def replace_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -100,7 +141,7 @@ def append_daily(records: DataFrame, root: str) -> None:
 def read_realtime(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Unconsumed landing lines as ``(file_name, line, path)`` with logical file names."""
     base = f"{root}/realtime" + (f"/day={day}" if day else "")
-    lines = _read_text(spark, base)
+    lines = _of_complete_runs(spark, root, read_files(spark, base))
     day_col = F.regexp_extract("path", r"/day=(\d{4}-\d{2}-\d{2})/", 1)
     lines = lines.withColumn("file_name", F.concat(F.lit("/realtime/news_"), day_col, F.lit(".json")))
     return lines.join(consumed_files(spark, root, day), "path", "left_anti")
@@ -108,15 +149,25 @@ def read_realtime(spark: SparkSession, root: str, day: str | None = None) -> Dat
 
 def read_archive(spark: SparkSession, root: str, day: str) -> DataFrame:
     """A day's archived lines as ``(file_name, line, path)``: its newest complete version and
-    migrated records that are not yet part of it."""
+    the records of runs that are not yet part of it."""
     version = latest_version(spark, root, day)
-    lines = _read_text(spark, f"{root}/news_archive/day={day}/run=*").join(
+    lines = _of_complete_runs(spark, root, read_files(spark, f"{root}/news_archive/day={day}/run=*")).join(
         consumed_files(spark, root, day), "path", "left_anti")
     if version is not None:
-        lines = lines.unionByName(_read_text(spark, f"{root}/news_archive/day={day}/version={version}"))
+        lines = lines.unionByName(read_files(spark, f"{root}/news_archive/day={day}/version={version}"))
     return lines.select(F.lit(landing.archive_file(day)).alias("file_name"), "line", "path")
 
 
+def read_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The archived lines of all days, as :func:`read_archive` gives them for one."""
+    lines = read_files(spark, f"{root}/news_archive").withColumn("day", _path_part("day")).withColumn("version", _path_part("version"))
+    versions = lines.where("version <> ''").join(
+        _newest_manifests(spark, root).select("day", "version").distinct(), ["day", "version"], "left_semi")
+    runs = _of_complete_runs(spark, root, lines.where("version = ''")).join(consumed_files(spark, root), "path", "left_anti")
+    return versions.unionByName(runs).select(
+        F.concat(F.lit("/news_archive/news_"), "day", F.lit(".json")).alias("file_name"), "line", "path")
+
+
 def merge_archive(existing: DataFrame, day_records: DataFrame) -> DataFrame:
     """Bag union by column name of archived and new records (six fields)."""
     cols = schemas.LANDING_FIELDS
@@ -134,7 +185,7 @@ def archive_day(spark: SparkSession, root: str, day: str, run_ts: str, partition
     stays in place. Returns paths and counts, including unparsable lines.
     """
     root = root.rstrip("/")
-    seen = consumed_files(spark, root, day)
+    seen = _archived_files(spark, root, day)
     land = read_realtime(spark, root, day)
     land_files = land.select("path").distinct()
     archive_lines = read_archive(spark, root, day)
@@ -190,6 +241,7 @@ def write_migration(loaded: DataFrame, rejected: DataFrame, root: str, run_ts: s
          .select(*schemas.LANDING_FIELDS, days.alias("day"), F.lit(run_ts).alias("run"))
          .write.mode("append").partitionBy("day", "run").option("ignoreNullFields", "false").json(f"{root}/{folder}"))
     rejected.write.mode("errorifexists").json(f"{root}/_rejects/migration/run={run_ts}")
+    complete_run(loaded.sparkSession.createDataFrame([], "path string"), root, run_ts)
 
 
 def scan_json(spark: SparkSession, path: str, whole_file: bool = False) -> DataFrame:
