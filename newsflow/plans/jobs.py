@@ -27,7 +27,7 @@ from newsflow.operators.html import extract_paragraphs
 from newsflow.session import run_dir, shared_dir
 from newsflow.sources import closing, feeds, lake, landing
 from newsflow.sources.tables import read_table, stream_table
-from newsflow.streaming import ingest
+from newsflow.streaming import ingest, postings
 
 log = logging.getLogger(__name__)
 
@@ -604,6 +604,13 @@ def build_postings(spark: SparkSession, root: str) -> DataFrame:
     return search.build_postings(_t(spark, root, "article_store"))
 
 
+def live_search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Postings that follow the topic as a stream, run until it is drained; the index lies in ``out``."""
+    out = out or run_dir(spark, "live_index")
+    postings.follow_messages(_topic(spark, root), out)
+    return postings.live_postings(spark, out)
+
+
 def keyword_ngrams(spark: SparkSession, root: str) -> DataFrame:
     return search.keyword_ngrams(_t(spark, root, "article_store"))
 
