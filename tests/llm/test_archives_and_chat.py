@@ -1,8 +1,13 @@
 """Round trips of web archives and formatted conversations."""
 
 import hashlib
+import time
 
-from newsflow.llm.chat import escaped, format_conversations, read_conversations, unescaped
+import pyarrow as pa
+from tokenizers import Tokenizer
+
+from newsflow.llm.chat import _read, _trees, escaped, format_conversations, read_conversations, tokenize_trees, unescaped
+from newsflow.llm.tokens import tokenizer_file
 from newsflow.llm.warc import read_archives, write_archives
 
 
@@ -42,3 +47,43 @@ def test_conversations_come_back_and_shared_turns_are_stored_once(spark):
     assert greeting.text.count(">Hi<") == 1 and greeting.text.count("Yes?") == 1
     assert all(t.position == sum(a.end - a.start for a in t.ancestors) for t in greeting.turns)
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
+
+
+def test_tokens_of_shared_turns_appear_once_with_their_places(spark):
+    # Chat turns made up for this test.
+    talks = {1: [("user", "Hi there"), ("assistant", "Hello, you!")], 2: [("user", "Hi there"), ("assistant", "Yes?"), ("user", "Bye")],
+             3: [("user", "")]}
+    rows = [(c, n, r, t) for c, turns in talks.items() for n, (r, t) in enumerate(turns)]
+    trees = tokenize_trees(format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")),
+                           tokenizer_file("word_bpe_49k.json")).collect()
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+
+    def ids(text):
+        return library.encode(text, add_special_tokens=False).ids
+
+    found = set()
+    for tree in trees:
+        assert len(tree.input_ids) == len(tree.position_ids) == len(tree.loss_mask) == tree.token_turns[-1].end
+        for conv in tree.conversations:
+            last = tree.token_turns[conv.turn]
+            seen = [i for s in (*last.ancestors, last) for i in range(s.start, s.end)]
+            assert [tree.position_ids[i] for i in seen] == list(range(len(seen)))
+            parts = [(f"<turn {r}>", t, "</turn>\n") for r, t in talks[conv.conv_id]]
+            assert [tree.input_ids[i] for i in seen] == [i for p in parts for piece in p for i in ids(piece)]
+            assert [tree.input_ids[i] for i in seen if tree.loss_mask[i]] == [
+                i for r, t in talks[conv.conv_id] if r == "assistant" for i in ids(t)]
+            found.add(conv.conv_id)
+    assert found == set(talks) and sum(len(t.token_turns) for t in trees) == 5
+
+
+def test_reading_a_wide_tree_takes_linear_time():
+    def seconds(n):
+        table = pa.table({"conv_id": [i // 2 for i in range(2 * n)], "turn": [0, 1] * n, "role": ["user", "assistant"] * n,
+                          "text": [f"answer {i}" if i % 2 else "Hi" for i in range(2 * n)]})
+        tree = {**_trees(table).to_pylist()[0], "token_turns": None}
+        start = time.process_time()
+        assert {_read(tree, c["conv_id"], c["turn"])["n_turns"] for c in tree["conversations"]} == {2}
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * seconds(4000)
