@@ -11,6 +11,7 @@ and a batch that was committed before is not added again.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
 
-from newsflow.functions.text import terms
+from newsflow.functions.text import term_counts, terms
 from newsflow.operators import validate
 
 FIELDS = ("title", "writer", "content")
@@ -32,6 +33,9 @@ COMMITS = f"{_PART}, merged boolean, postings long"
 MERGE_PARTS = 8
 MERGE_SHARE = 0.25
 
+#: A task sorts and writes about so many postings, however large a part is.
+POSTINGS_PER_TASK = 1_000_000
+
 
 def follow_messages(messages: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Starts the query that keeps the index in ``root`` in step with the stream ``messages``.
@@ -54,11 +58,13 @@ def add_batch(valid: DataFrame, number: int, root: str) -> None:
     if _commits(spark, root).where(F.col("batch") >= number).count():
         return
     newest = valid.groupBy("url").agg(F.max(F.struct(*ORDER, *FIELDS)).alias("m")).select("url", "m.*")
-    found = newest.select("url", "msg_id", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("field"), terms(F.col(f)).alias("terms")) for f in FIELDS])))
-    postings = (found.select("url", "msg_id", "field", F.explode("terms").alias("term"))
-                .groupBy("url", "field", "term", "msg_id").agg(F.count(F.lit(1)).alias("tf")))
-    _add_part(newest, postings, number, root, merged=False)
+    # Kept while the part is written, so that each message is parsed and counted once.
+    counted = newest.select("url", *ORDER, F.array(*[
+        F.struct(F.lit(f).alias("field"), term_counts(terms(F.col(f))).alias("counts")) for f in FIELDS]).alias("fields")).persist()
+    size = counted.agg(F.sum(F.aggregate("fields", F.lit(0), lambda n, f: n + F.size(f["counts"])))).first()[0] or 0
+    postings = counted.select("url", "msg_id", F.inline("fields")).select("url", "msg_id", "field", F.inline("counts"))
+    _add_part(counted, postings, size, number, root, merged=False)
+    counted.unpersist()
     _merge_when_due(spark, root)
 
 
@@ -72,7 +78,8 @@ def merge_parts(spark: SparkSession, root: str) -> None:
     versions, postings = _newest(spark, root)
     last = _commits(spark, root).agg(F.max("batch")).first()[0]
     if last is not None:
-        _add_part(versions, postings, last, root, merged=True)
+        size = _live_parts(spark, root).agg(F.sum("postings")).first()[0]
+        _add_part(versions, postings, size, last, root, merged=True)
 
 
 def _merge_when_due(spark: SparkSession, root: str) -> None:
@@ -82,13 +89,14 @@ def _merge_when_due(spark: SparkSession, root: str) -> None:
         merge_parts(spark, root)
 
 
-def _add_part(versions: DataFrame, postings: DataFrame, number: int, root: str, merged: bool) -> None:
-    """Writes a part, sorted by term so that a search skips most of it, and then its commit record."""
+def _add_part(versions: DataFrame, postings: DataFrame, size: int, number: int, root: str, merged: bool) -> None:
+    """Writes a part of at most ``size`` postings, sorted by term so that a search skips most of it, and then its commit record."""
     spark, part = versions.sparkSession, uuid.uuid4().hex
     folder = f"batch={number}/part={part}"
     versions.select("url", *ORDER).write.parquet(f"{root}/versions/{folder}")
     # The URL in the range splits terms that most articles have.
-    (postings.select("url", "field", "term", "tf", "msg_id").repartitionByRange("term", "url").sortWithinPartitions("term", "url")
+    tasks = max(1, math.ceil(size / POSTINGS_PER_TASK))
+    (postings.select("url", "field", "term", "tf", "msg_id").repartitionByRange(tasks, "term", "url").sortWithinPartitions("term", "url")
      .write.parquet(f"{root}/postings/{folder}"))
     rows = _load(spark, f"{root}/postings", POSTINGS).where((F.col("batch") == number) & (F.col("part") == part)).count()
     spark.createDataFrame([(number, part, merged, rows)], COMMITS).coalesce(1).write.mode("append").parquet(f"{root}/commits")

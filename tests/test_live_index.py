@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import rules as R
@@ -52,3 +54,14 @@ def test_order_of_batches_restarts_and_merges_do_not_matter(spark, odd, scratch,
     postings.merge_parts(spark, index)
     postings.merge_parts(spark, index)
     assert sorted(map(tuple, postings.live_postings(spark, index).collect())) == want
+
+
+def test_a_large_batch_is_sorted_in_many_tasks(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(postings, "POSTINGS_PER_TASK", 500, raising=False)
+    messages = read_table(spark, odd, "news_messages")
+    messages.coalesce(1).write.parquet(f"{scratch}/topic")
+    postings.follow_messages(message_stream(spark, "parquet", path=f"{scratch}/topic"), f"{scratch}/index")
+    want = _expected(messages.collect())
+    sizes = [pq.read_metadata(f).num_rows for f in Path(f"{scratch}/index/postings").rglob("*.parquet")]
+    assert sum(sizes) == len(want) and max(sizes) <= 1000
+    assert sorted(map(tuple, postings.live_postings(spark, f"{scratch}/index").collect())) == want
