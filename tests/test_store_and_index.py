@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import math
+import re
 
 import duckdb
 
@@ -82,3 +84,29 @@ def test_index_status_labels(spark):
     ], INDEX_DOCS)
     got = {r.id: (r.n_docs, r.status) for r in search.index_status(arts, index).collect()}
     assert got == {1: (1, "ok"), 2: (1, "stale"), 3: (2, "duplicate"), 4: (0, "missing")}
+
+
+def test_search_for_a_term_that_all_articles_have(spark, monkeypatch):
+    """Every request meets every article on one term: many small tasks share the pairs, and the result stays exact."""
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 100, raising=False)
+    texts = {i: "hot " * (i % 4 + 1) + ("rare " if i % 5 == 0 else "") + "x " * (i % 3) for i in range(1, 61)}
+    articles = spark.createDataFrame([_article(i, f"u{i}", title="", content=text) for i, text in texts.items()], ARTICLE_STORE)
+    queries = {r: ("hot", "hot rare", "Rare, hot rare", "unknown")[r % 4] for r in range(1, 41)}
+    requests = spark.createDataFrame([(r, q, None, None, None, 7) for r, q in queries.items()],
+                                     "request_id long, query_text string, category string, date_from date, date_to date, k int")
+    found = search.bm25_search(articles, requests)
+    tasks = re.search(r"hashpartitioning\(term#\d+, part#\d+, (\d+)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert tasks and int(tasks[1]) >= 18  # 30 requests times 60 articles, 100 pairs a task
+    words = {i: text.split() for i, text in texts.items()}
+    mean = sum(map(len, words.values())) / len(words)
+
+    def score(query, i):
+        total = 0.0
+        for term in dict.fromkeys(re.findall(r"\w+", query.lower())):
+            df, tf = sum(term in w for w in words.values()), words[i].count(term)
+            total += math.log(1 + (60 - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(words[i]) / mean))
+        return round(total, 9)
+
+    want = {(r, rank): (i, -s) for r, q in queries.items()
+            for rank, (s, i) in enumerate(sorted((-score(q, i), i) for i in words if score(q, i) > 0)[:7], 1)}
+    assert {(r.request_id, r["rank"]): (r.id, round(r.score, 9)) for r in found.collect()} == want
