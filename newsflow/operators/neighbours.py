@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from newsflow.session import shared_dir, ship_package
 
 BLOCK = 2048
+SLICE = 256  # vectors that a task turns into doubles and compares at once, whatever comes in one batch
 LEARNING_ROWS = 8192  # vectors, at most about so many, that the centres are learned from
 MEASURED_QUERIES = 256  # queries, about so many, that are compared with all items
 FOUND = "query_id long, item_id long, similarity double, nearness int"
@@ -31,8 +32,12 @@ FOUND = "query_id long, item_id long, similarity double, nearness int"
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
     """The vectors as rows of length 1, in double precision."""
-    rows = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = np.empty((len(vectors), len(vectors.iloc[0])))
+    for row, vector in zip(rows, vectors):
+        row[:] = vector
+    for at in range(0, len(rows), SLICE):
+        rows[at:at + SLICE] /= np.linalg.norm(rows[at:at + SLICE], axis=1, keepdims=True)
+    return rows
 
 
 def nonzero(vector: Column) -> Column:
@@ -64,8 +69,11 @@ def _nearest_cells(vector: Column, centres: np.ndarray, count: int) -> Column:
     def cells(vectors: pd.Series) -> pd.Series:
         if vectors.empty:
             return pd.Series([], dtype=object)
-        closeness = unit_rows(vectors) @ centres.T
-        return pd.Series(list(np.argsort(-closeness, axis=1, kind="stable")[:, :count].astype(np.int32)))
+        found = []
+        for at in range(0, len(vectors), SLICE):
+            closeness = unit_rows(vectors.iloc[at:at + SLICE]) @ centres.T
+            found.extend(np.argsort(-closeness, axis=1, kind="stable")[:, :count].astype(np.int32))
+        return pd.Series(found)
 
     return cells(vector)
 
@@ -75,8 +83,12 @@ def _compare(items: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame
     if items.empty or queries.empty:
         return pd.DataFrame({"query_id": [], "item_id": [], "similarity": [], "nearness": []})
     items = items.sort_values("item_id")
-    ids = items["item_id"].to_numpy()
-    similarity = unit_rows(queries["vector"]) @ unit_rows(items["vector"]).T
+    ids, vectors = items["item_id"].to_numpy(), unit_rows(items["vector"])
+    return pd.concat([_best_items(ids, vectors, queries.iloc[at:at + SLICE], k) for at in range(0, len(queries), SLICE)])
+
+
+def _best_items(ids: np.ndarray, vectors: np.ndarray, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    similarity = unit_rows(queries["vector"]) @ vectors.T
     for row, seen in zip(similarity, queries["seen"]):
         if seen is not None:
             row[np.isin(ids, seen)] = -np.inf

@@ -3,12 +3,14 @@
 import datetime as dt
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from newsflow.operators import similarity
+from newsflow.operators import neighbours, similarity
 from newsflow.plans import jobs
 
 
@@ -45,6 +47,20 @@ def test_neighbour_recall_holds_on_a_large_table(spark, scratch):
     assert np.mean([len(got[i] & set(e)) / 10 for i, e in zip(asked, exact)]) >= 0.9
 
 
+def test_comparing_two_full_blocks_takes_little_memory():
+    """Made-up vectors; a table of all similarities of two blocks alone would take 34 MB."""
+    rows = list(np.random.default_rng(2).standard_normal((neighbours.BLOCK, 8)).astype(np.float32))
+    ids = np.arange(neighbours.BLOCK)
+    items = pd.DataFrame({"item_id": ids, "vector": rows})
+    queries = pd.DataFrame({"query_id": ids, "vector": rows, "nearness": 0, "seen": [[i] for i in ids]})
+    tracemalloc.start()
+    found = neighbours._compare(items, queries, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3 * neighbours.BLOCK and (found["query_id"] != found["item_id"]).all()
+    assert peak < 25e6
+
+
 def test_recommendations_leave_out_opened_articles(spark):
     """A made-up log: reader 1 opened articles 1 and 2, reader 2 only one that is gone, reader 3 none."""
     opened = dt.datetime(2025, 5, 1)
