@@ -28,6 +28,22 @@ def test_truncation_round_trip(spark):
     assert fast == {k: v.text for k, v in rows.items()}
 
 
+def test_only_long_texts_go_to_the_encoder(spark, monkeypatch):
+    texts = [(1, None), (2, ""), (3, "짧은 글"), (4, "가나다라 마바사 " * 300), (5, "a" * 50), (6, "a b " * 13)]
+    df = spark.createDataFrame(texts, "id long, content string")
+    whole = {r.id: r.text for r in enrich.truncate_tokens(df, max_tokens=50).collect()}
+    cut = enrich.truncated_in_place(df, max_tokens=50)
+    assert cut.columns == ["id", "content", "text"]
+    assert {r.id: r.text for r in cut.collect()} == whole
+
+    monkeypatch.setattr(enrich, "_truncate_udf", lambda *_: lambda sent: F.struct(sent.alias("text"), F.lit(0).alias("n_tokens")))
+    sent = []
+    truncate = enrich.truncate_tokens
+    monkeypatch.setattr(enrich, "truncate_tokens", lambda rows, col, *rest: sent.append(rows.select("id", col)) or truncate(rows, col, *rest))
+    enrich.truncated_in_place(df, max_tokens=50)
+    assert {r[0] for r in sent[0].collect() if r[1] is not None} == {4, 6}
+
+
 def _python_scores(text, lexicon):
     lowered = (text or "").lower()
     scores = Counter()

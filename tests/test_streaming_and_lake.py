@@ -5,6 +5,7 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from newsflow.plans import jobs
@@ -124,6 +125,32 @@ def test_user_model_gets_the_next_message_where_it_fails(spark, scratch):
         assert calls.read().split() == ["1", "2", "3"]
 
 
+def test_one_group_holds_many_urls():
+    class Held(dict):
+        # Stands in for the state of one group.
+        getValue, updateValue = dict.get, dict.__setitem__
+
+    class Handle:
+        def getMapState(self, *schema):
+            return held
+
+    def row(i, url, hour):
+        # Made-up message for the test.
+        return Row(url=url, msg_id=i, received_at=dt.datetime(2025, 5, 3, hour), topic_partition=0, msg_offset=i, title="t", writer="w",
+                   write_date=dt.datetime(2025, 5, 3, hour), content="c")
+
+    held = Held()
+    processor = ingest.first_per_url(None, 4)
+    processor.init(Handle())
+    processor.handleInitialState((0,), Row(url="stored"), None)
+
+    def accepted(*rows):
+        return [(r.url, r.msg_id, r.replaces) for r in processor.handleInputRows((0,), iter(rows), None)]
+
+    assert accepted(row(1, "a", 5), row(2, "b", 4), row(3, "a", 3), row(4, "stored", 1), row(5, "b", 6)) == [("a", 3, False), ("b", 2, False)]
+    assert accepted(row(6, "b", 3), row(7, "a", 9), row(8, "c", 9)) == [("b", 6, True), ("c", 8, False)]
+
+
 def test_kafka_columns(spark):
     raw = spark.createDataFrame([(None, bytearray("가".encode()), 3, 7, dt.datetime(2025, 5, 3, 11))],
                                 "key binary, value binary, partition int, offset long, timestamp timestamp")
