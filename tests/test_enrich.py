@@ -176,3 +176,11 @@ def test_learned_model_accuracy(spark, data_dir):
         model = learn.train_category_model(a.where(fold != k))
         accs.append(learn.held_out_accuracy(learn.predict_categories(model, a.where(fold == k)), a).first()["accuracy"])
     assert np.mean(accs) >= 0.7
+
+
+def test_terms_that_overlap_or_hold_signs_are_each_counted(spark):
+    lexicon = spark.createDataFrame([("반도체", "ab", 1.0), ("반도체", "abc", 10.0), ("반도체", "bc", 100.0), ("보안", "c++", 1.0), ("보안", "aa", 10.0),
+                                     ("로봇", ".", 1.0)], "label string, term string, weight double")
+    texts = spark.createDataFrame([(1, "ABCab"), (2, "c++ aaaaa"), (3, "cc"), (4, None)], "id long, text string")
+    got = {r.id: {x.label: x.score for x in r.label_scores} for r in enrich.label_scores(texts, lexicon).collect()}
+    assert got == {1: {"반도체": 112.0}, 2: {"보안": 21.0}, 3: {}, 4: {}}
